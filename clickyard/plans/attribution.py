@@ -57,7 +57,7 @@ def join_first_touch(spark: SparkSession, root: str) -> DataFrame:
 
 # Attribution stated in SQL, ranking visits instead of aggregating them.
 
-_FIRST_VISIT_CTE = """
+FIRST_VISIT_CTE = """
 , own AS (
     SELECT *, CASE WHEN channel IS NULL OR channel = '' THEN 'organic' ELSE channel END AS own_channel FROM recs
 ), visits AS (
@@ -71,7 +71,7 @@ _FIRST_VISIT_CTE = """
 _EARLIER = """coalesce(f.ts < o.ts OR (f.ts = o.ts AND (f."partition" < o."partition"
     OR (f."partition" = o."partition" AND f."offset" < o."offset"))), false)"""
 
-JOIN_FIRST_TOUCH_SQL = RECORDS_CTE + _FIRST_VISIT_CTE + """
+JOIN_FIRST_TOUCH_SQL = RECORDS_CTE + FIRST_VISIT_CTE + """
 SELECT "partition", "offset", user_id, order_id,
        CASE WHEN earlier THEN fp END AS touch_partition,
        CASE WHEN earlier THEN fo END AS touch_offset,
@@ -83,7 +83,7 @@ FROM (SELECT o."partition", o."offset", o.user_id, o.order_id,
       WHERE o.event_name = 'order_confirmed')
 """
 
-FIRST_TOUCH_ATTRIBUTION_SQL = RECORDS_CTE + _FIRST_VISIT_CTE + """
+FIRST_TOUCH_ATTRIBUTION_SQL = RECORDS_CTE + FIRST_VISIT_CTE + """
 SELECT o."partition", o."offset", o.user_id, o.order_id,
        CASE WHEN o.event_name IS DISTINCT FROM 'order_confirmed' THEN o.own_channel
             WHEN """ + _EARLIER + """ THEN f.own_channel
@@ -91,7 +91,7 @@ SELECT o."partition", o."offset", o.user_id, o.order_id,
 FROM own o LEFT JOIN first_visit f ON o.user_id IS NOT DISTINCT FROM f.user_id
 """
 
-FIRST_TOUCH_ATTRIBUTION_ORDERS_SQL = RECORDS_CTE + _FIRST_VISIT_CTE + """
+FIRST_TOUCH_ATTRIBUTION_ORDERS_SQL = RECORDS_CTE + FIRST_VISIT_CTE + """
 SELECT o."partition", o."offset", o.user_id, o.order_id,
        CASE WHEN """ + _EARLIER + """ THEN f.own_channel
             ELSE 'organic' END AS marketing_channel
@@ -99,6 +99,6 @@ FROM own o LEFT JOIN first_visit f ON o.user_id IS NOT DISTINCT FROM f.user_id
 WHERE o.event_name = 'order_confirmed'
 """
 
-FIRST_TOUCH_PER_USER_SQL = RECORDS_CTE + _FIRST_VISIT_CTE + """
+FIRST_TOUCH_PER_USER_SQL = RECORDS_CTE + FIRST_VISIT_CTE + """
 SELECT user_id, ts AS first_ts, "partition", "offset", own_channel AS channel FROM first_visit
 """
