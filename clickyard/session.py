@@ -19,6 +19,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -60,3 +61,26 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext`` checkpoints at the work root if not yet set."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(work_root(spark) + "/rdd-checkpoints")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Jobs that run pandas functions on executors (the streaming state
+    functions) need it there; this does what ``--py-files`` does, once per
+    session, with an archive built on the driver and distributed by Spark.
+    """
+    import os
+    import shutil
+    import tempfile
+
+    import clickyard
+
+    sc = spark.sparkContext
+    if getattr(sc, "_clickyard_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(clickyard.__file__))
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="clickyard-py-"), "clickyard"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="clickyard")
+    sc.addPyFile(archive)
+    sc._clickyard_shipped = True
