@@ -38,10 +38,16 @@ def payload_variant(text: Column) -> Column:
 
 
 def json_kind(text: Column) -> Column:
-    """'object', 'array', 'scalar' or 'null' for valid JSON text, NULL if invalid."""
+    """'object', 'array', 'scalar' or 'null' for valid JSON text, NULL if invalid.
+
+    Most payloads are objects, which the cheaper strict map parse confirms;
+    only the rest are parsed to a VARIANT to tell the other kinds apart.
+    """
+    is_object = F.from_json(text, "map<string,string>", JSON_READ_OPTIONS).isNotNull()
     v = payload_variant(text)
     schema = F.schema_of_variant(v)
-    return (F.when(v.isNull(), F.lit(None).cast("string"))
+    return (F.when(is_object, F.lit("object"))
+            .when(v.isNull(), F.lit(None).cast("string"))
             .when(F.is_variant_null(v), F.lit("null"))
             .when(schema.startswith("OBJECT"), F.lit("object"))
             .when(schema.startswith("ARRAY"), F.lit("array"))
