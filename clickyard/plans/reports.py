@@ -59,6 +59,17 @@ def user_sessions(spark: SparkSession, root: str) -> DataFrame:
                       "cart_adds", "orders")
 
 
+def confirmed_orders(spark: SparkSession, root: str) -> DataFrame:
+    """One row per confirmed order id: its earliest confirmation and how many were sent."""
+    recs = _records(spark, root, ("user_id", "event_name", "order_id", "order_email"))
+    orders = recs.where(is_event("event_name", ORDER_CONFIRMED) & F.col("order_id").isNotNull())
+    first = orders.groupBy("order_id").agg(
+        F.min(F.struct("ts", "partition", "offset", "user_id", "order_email")).alias("_f"),
+        F.count(F.lit(1)).alias("confirmations"))
+    return first.select("order_id", "_f.partition", "_f.offset", "_f.ts", "_f.user_id", "_f.order_email",
+                        "confirmations")
+
+
 def daily_orders_by_channel(spark: SparkSession, root: str) -> DataFrame:
     """Attributed orders and buyers per UTC day and marketing channel."""
     orders = attribution.attributions(ShopTables(spark, root).topic_records(), orders_only=True)
@@ -156,6 +167,14 @@ SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS ev
 FROM numbered GROUP BY user_id, sid
 """
 
+CONFIRMED_ORDERS_SQL = RECORDS_CTE + """
+SELECT order_id, arg_min("partition", (ts, "partition", "offset")) AS "partition",
+       arg_min("offset", (ts, "partition", "offset")) AS "offset", min(ts) AS ts,
+       arg_min(user_id, (ts, "partition", "offset")) AS user_id,
+       arg_min(order_email, (ts, "partition", "offset")) AS order_email, count(*) AS confirmations
+FROM recs WHERE event_name = 'order_confirmed' AND order_id IS NOT NULL GROUP BY order_id
+"""
+
 _ATTRIBUTED_ORDERS = """
 , attributed AS (
     SELECT o."partition", o."offset", o.ts, o.user_id,
