@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickyard.functions.keys import is_event, own_channel
+from clickyard.operators.records import once_per_record
 from clickyard.schemas import ORDER_CONFIRMED, ORGANIC, VISIT
 
 
@@ -54,16 +55,19 @@ def orders_with_touch(orders: DataFrame, touches: DataFrame) -> DataFrame:
 def attribute(records: DataFrame, orders_only: bool = False) -> DataFrame:
     """Attribution rows: (partition, offset, user_id, order_id, marketing_channel, ts).
 
-    ``records`` holds one row per record with partition, offset, ts, user_id,
-    order_id, event_name and channel.  Every record gives a row unless
-    ``orders_only``.
+    ``records`` holds parsed records with partition, offset, ts, user_id,
+    order_id, event_name and channel; landed copies may still be present.
+    First touches are taken from all visits (a minimum is not changed by
+    copies); orders and other records are each filtered before their
+    de-duplication, so every record is shuffled once.  Every record gives a
+    row unless ``orders_only``.
     """
     is_order = is_event("event_name", ORDER_CONFIRMED)
-    orders = records.where(is_order).select("partition", "offset", "ts", "user_id", "order_id")
+    orders = once_per_record(records.where(is_order).select("partition", "offset", "ts", "user_id", "order_id"))
     credited = orders_with_touch(orders, first_touches(records)).select(
         "partition", "offset", "user_id", "order_id", "marketing_channel", "ts")
     if orders_only:
         return credited
-    others = records.where(~is_order).select(
-        "partition", "offset", "user_id", "order_id", own_channel("channel").alias("marketing_channel"), "ts")
+    others = once_per_record(records.where(~is_order).select(
+        "partition", "offset", "user_id", "order_id", own_channel("channel").alias("marketing_channel"), "ts"))
     return credited.unionByName(others)

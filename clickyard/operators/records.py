@@ -33,7 +33,13 @@ def parse_records(topic: DataFrame, fields=EVENT_FIELDS, topic_name: str | None
 
 
 def once_per_record(df: DataFrame) -> DataFrame:
-    """Keep one row per (partition, offset); landed copies are identical."""
+    """Keep one row per (partition, offset); landed copies are identical.
+
+    Because copies are identical rows, any row filter gives the same result
+    before or after this step.  Spark cannot know that, so callers filter
+    first: the shuffle on (partition, offset) then carries only the rows
+    that are kept.
+    """
     return df.dropDuplicates(list(RECORD_KEY))
 
 

@@ -16,8 +16,8 @@ ATTRIBUTION_COLUMNS = ("partition", "offset", "user_id", "order_id", "marketing_
 
 
 def attribution_records(topic: DataFrame) -> DataFrame:
-    """Records parsed with the four-field attribution schema, once each."""
-    return once_per_record(parse_records(topic, ATTRIBUTION_FIELDS))
+    """Records parsed with the four-field attribution schema (copies removed later, after filters)."""
+    return parse_records(topic, ATTRIBUTION_FIELDS)
 
 
 def attributions(topic: DataFrame, orders_only: bool = False) -> DataFrame:
@@ -43,8 +43,8 @@ def first_touch_per_user(spark: SparkSession, root: str) -> DataFrame:
 
 def orders_and_touches(topic: DataFrame) -> DataFrame:
     recs = attribution_records(topic)
-    orders = recs.where(is_event("event_name", ORDER_CONFIRMED)).select(
-        "partition", "offset", "ts", "user_id", "order_id")
+    orders = once_per_record(recs.where(is_event("event_name", ORDER_CONFIRMED)).select(
+        "partition", "offset", "ts", "user_id", "order_id"))
     return orders_with_touch(orders, first_touches(recs))
 
 

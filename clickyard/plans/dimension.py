@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickyard.functions.keys import numeric_user_id
 from clickyard.operators.dimension import (as_of_versions, dimension_issues, join_profile_as_of,
                                            merge_changes, validity_history)
 from clickyard.operators.privacy import redact
@@ -37,6 +38,7 @@ def user_validity_history(spark: SparkSession, root: str) -> DataFrame:
 
 def enriched_as_of(t: ShopTables) -> DataFrame:
     recs = once_per_record(parse_records(t.topic_records(), ARCHIVE_FIELDS)
+                           .where(numeric_user_id("user_id").isNotNull())
                            .select("partition", "offset", "ts", "user_id", "event_name", "page"))
     joined = join_profile_as_of(redact(recs), as_of_versions(t.users(), t.user_changes()))
     return joined.select(*AS_OF_COLUMNS)

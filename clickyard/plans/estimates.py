@@ -24,9 +24,8 @@ def approx_cart_burst_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_items(spark: SparkSession, root: str) -> DataFrame:
     """Items taking at least 0.1 % of all cart additions, with their addition counts."""
-    recs = once_per_record(parse_records(ShopTables(spark, root).topic_records(),
-                                         ("user_id", "event_name", "item_url")))
-    return heavy_hitters(cart_events(recs))
+    recs = parse_records(ShopTables(spark, root).topic_records(), ("user_id", "event_name", "item_url"))
+    return heavy_hitters(once_per_record(cart_events(recs)))
 
 
 def linked_account_groups(spark: SparkSession, root: str) -> DataFrame:

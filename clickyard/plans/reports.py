@@ -18,8 +18,10 @@ from clickyard.schemas import ADD_TO_CART, ORDER_CONFIRMED
 from clickyard.sources.tables import ShopTables
 
 
-def _records(spark: SparkSession, root: str, fields) -> DataFrame:
-    return once_per_record(parse_records(ShopTables(spark, root).topic_records(), fields))
+def _records(spark: SparkSession, root: str, fields, where=None) -> DataFrame:
+    """Parsed records once each; ``where`` is applied before copies are removed."""
+    recs = parse_records(ShopTables(spark, root).topic_records(), fields)
+    return once_per_record(recs if where is None else recs.where(where))
 
 
 def daily_event_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -34,18 +36,19 @@ def heavy_user_report(spark: SparkSession, root: str) -> DataFrame:
 
 def top_cart_items_per_day(spark: SparkSession, root: str) -> DataFrame:
     """The ten items most often added to carts on each UTC day."""
-    return top_items_per_day(cart_events(_records(spark, root, ("user_id", "event_name", "item_url"))))
+    recs = parse_records(ShopTables(spark, root).topic_records(), ("user_id", "event_name", "item_url"))
+    return top_items_per_day(once_per_record(cart_events(recs)))
 
 
 def user_activity_summary(spark: SparkSession, root: str) -> DataFrame:
     """One activity profile per user id."""
-    return activity_profiles(_records(spark, root, ("user_id", "event_name", "item_url")))
+    return activity_profiles(_records(spark, root, ("user_id", "event_name", "item_url"), is_present("user_id")))
 
 
 def orders_by_email_domain(spark: SparkSession, root: str) -> DataFrame:
     """Confirmed orders, buyers and addresses per email domain."""
-    recs = _records(spark, root, ("user_id", "event_name", "order_email"))
-    return email_domains(recs.where(is_event("event_name", ORDER_CONFIRMED)))
+    orders = _records(spark, root, ("user_id", "event_name", "order_email"), is_event("event_name", ORDER_CONFIRMED))
+    return email_domains(orders)
 
 
 def user_sessions(spark: SparkSession, root: str) -> DataFrame:
@@ -61,8 +64,8 @@ def user_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 def confirmed_orders(spark: SparkSession, root: str) -> DataFrame:
     """One row per confirmed order id: its earliest confirmation and how many were sent."""
-    recs = _records(spark, root, ("user_id", "event_name", "order_id", "order_email"))
-    orders = recs.where(is_event("event_name", ORDER_CONFIRMED) & F.col("order_id").isNotNull())
+    orders = _records(spark, root, ("user_id", "event_name", "order_id", "order_email"),
+                      is_event("event_name", ORDER_CONFIRMED) & F.col("order_id").isNotNull())
     first = orders.groupBy("order_id").agg(
         F.min(F.struct("ts", "partition", "offset", "user_id", "order_email")).alias("_f"),
         F.count(F.lit(1)).alias("confirmations"))
