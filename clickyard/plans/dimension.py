@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from clickyard.functions.keys import numeric_user_id
@@ -56,9 +57,48 @@ def recover_dropped_enrichments(spark: SparkSession, root: str) -> DataFrame:
     return enriched_as_of(t).join(kept, ["partition", "offset"], "left_anti")
 
 
-def write_merged_dimension(merged: DataFrame, path: str) -> None:
-    """Store a merged dimension; readers see the new version once the write commits."""
-    merged.write.mode("overwrite").parquet(path)
+DIMENSION_SCHEMA = ("id bigint, birthdate date, country_code string, web_user_agent string, "
+                    "last_change_id bigint")
+
+
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    """Committed version numbers, from the commit log appended after each version is written."""
+    try:
+        log = spark.read.schema("version int").json(f"{path}/commits")
+    except AnalysisException:
+        return []
+    return sorted(r["version"] for r in log.distinct().collect())
+
+
+def read_stored_dimension(spark: SparkSession, path: str) -> DataFrame:
+    """The latest committed version of a stored dimension."""
+    versions = _versions(spark, path)
+    if not versions:
+        raise FileNotFoundError(f"no committed dimension version under {path}")
+    return spark.read.schema(DIMENSION_SCHEMA).parquet(f"{path}/v={versions[-1]}")
+
+
+def merge_into_stored_dimension(spark: SparkSession, path: str, changes: DataFrame,
+                                initial: DataFrame | None = None) -> int:
+    """Merge the change log into the stored dimension and commit it as a new version.
+
+    The stored table is a folder of numbered versions; a version becomes
+    visible when its number is appended to the commit log, so readers never
+    see a half written merge.  ``initial`` seeds version 0 from a snapshot.  Merging the
+    same changes again gives the same rows.  Returns the committed version.
+    """
+    versions = _versions(spark, path)
+    if versions:
+        current = read_stored_dimension(spark, path).drop("last_change_id")
+    elif initial is not None:
+        current = initial
+    else:
+        raise FileNotFoundError(f"no dimension under {path} and no initial snapshot")
+    version = versions[-1] + 1 if versions else 0
+    merged = merge_changes(current, changes)
+    merged.write.mode("overwrite").parquet(f"{path}/v={version}")
+    spark.createDataFrame([(version,)], "version int").coalesce(1).write.mode("append").json(f"{path}/commits")
+    return version
 
 
 # Statements of the same results in SQL (DuckDB dialect).
