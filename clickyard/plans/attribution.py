@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickyard.functions.keys import is_event
 from clickyard.operators.attribution import attribute, first_touches, orders_with_touch

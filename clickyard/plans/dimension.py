@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from clickyard.functions.keys import numeric_user_id
 from clickyard.operators.dimension import (as_of_versions, dimension_issues, join_profile_as_of,

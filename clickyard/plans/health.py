@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickyard.operators.records import once_per_record, parse_records
 from clickyard.operators.topic_health import (after_resume_point, lateness_report, name_variants,
