@@ -40,15 +40,20 @@ def build_session(master: str | None = None, app_name: str = "clickyard",
 def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job output.
 
-    It is read from ``spark.checkpoint.dir``; jobs that cut lineage or keep
-    streaming state write below it, so it must be visible to every executor.
+    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
+    folder); jobs that cut lineage or keep streaming state write below it,
+    so on a cluster it must be visible to every executor.  Only a local-mode
+    session, where driver and executors share one machine, falls back to a
+    fresh local folder when none is named.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder shared by the driver and executors")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder shared by the driver and executors")
+        import tempfile
+        root = tempfile.mkdtemp(prefix="clickyard-work-")
+        spark.sparkContext.setCheckpointDir(root + "/rdd-checkpoints")
     return root.rstrip("/")
 
 
