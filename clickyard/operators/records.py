@@ -33,14 +33,20 @@ def parse_records(topic: DataFrame, fields=EVENT_FIELDS, topic_name: str | None
 
 
 def once_per_record(df: DataFrame) -> DataFrame:
-    """Keep one row per (partition, offset); landed copies are identical.
+    """Keep one row per (partition, offset).
+
+    Landed copies of a record are identical in every column, and every
+    column here is derived from the record alone, so dropping exact
+    duplicate rows leaves one row per (partition, offset).  That is a hash
+    aggregate over the row, cheaper than choosing a first row per key.
 
     Because copies are identical rows, any row filter gives the same result
-    before or after this step.  Spark cannot know that, so callers filter
-    first: the shuffle on (partition, offset) then carries only the rows
-    that are kept.
+    before or after this step; callers filter first where the filter is
+    selective, so the shuffle carries only the rows that are kept.
     """
-    return df.dropDuplicates(list(RECORD_KEY))
+    if not set(RECORD_KEY) <= set(df.columns):
+        raise ValueError("once_per_record needs the partition and offset columns")
+    return df.distinct()
 
 
 def cart_events(records: DataFrame) -> DataFrame:
