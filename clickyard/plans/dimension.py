@@ -108,7 +108,7 @@ coded AS (
            list_sort(list_filter([
                CASE WHEN r.repeated THEN 'repeated_id' END,
                CASE WHEN u.birthdate IS NULL THEN 'null_birthdate' END,
-               CASE WHEN u.birthdate < DATE '1901-01-01' OR u.birthdate > CAST(u.created_at AS DATE)
+               CASE WHEN u.birthdate < DATE '1901-01-01' OR u.birthdate > CAST(timezone('UTC', u.created_at) AS DATE)
                     THEN 'odd_birthdate' END,
                CASE WHEN u.country_code IS NULL OR NOT regexp_full_match(u.country_code, '[A-Z]{2}')
                     THEN 'bad_country' END,

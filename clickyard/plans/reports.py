@@ -119,7 +119,7 @@ def time_to_order_by_channel(spark: SparkSession, root: str) -> DataFrame:
 
 # Statements of the same results in SQL (DuckDB dialect).
 DAILY_EVENT_COUNTS_SQL = RECORDS_CTE + """
-SELECT CAST(ts AS DATE) AS day, event_name, count(*) AS records, count(DISTINCT user_id) AS users,
+SELECT CAST(timezone('UTC', ts) AS DATE) AS day, event_name, count(*) AS records, count(DISTINCT user_id) AS users,
        count(*) FILTER (WHERE user_id IS NULL) AS anonymous
 FROM recs GROUP BY ALL
 """
@@ -136,7 +136,7 @@ _CART = """
 TOP_CART_ITEMS_PER_DAY_SQL = RECORDS_CTE + _CART + """
 SELECT day, rank, item_url, adds, users FROM (
     SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY adds DESC, item_url) AS INTEGER) AS rank FROM (
-        SELECT CAST(ts AS DATE) AS day, item_url, count(*) AS adds, count(DISTINCT user_id) AS users
+        SELECT CAST(timezone('UTC', ts) AS DATE) AS day, item_url, count(*) AS adds, count(DISTINCT user_id) AS users
         FROM cart GROUP BY ALL))
 WHERE rank <= 10
 """
@@ -190,7 +190,7 @@ _ATTRIBUTED_ORDERS = """
 """
 
 DAILY_ORDERS_BY_CHANNEL_SQL = RECORDS_CTE + attribution.FIRST_VISIT_CTE + _ATTRIBUTED_ORDERS + """
-SELECT CAST(ts AS DATE) AS day, marketing_channel, count(*) AS orders, count(DISTINCT user_id) AS buyers
+SELECT CAST(timezone('UTC', ts) AS DATE) AS day, marketing_channel, count(*) AS orders, count(DISTINCT user_id) AS buyers
 FROM attributed GROUP BY ALL
 """
 
@@ -214,7 +214,7 @@ FROM ({_with_country_sql('attributed')}) GROUP BY ALL
 
 ALERTS_BY_COUNTRY_SQL = cart.CART_CTE + _COUNTRY + f"""
 , alerts AS (SELECT * FROM trailing_counts WHERE n_items >= 2)
-SELECT CAST(ts AS DATE) AS day, ucc AS country_code, count(*) AS alerts, count(DISTINCT user_id) AS users
+SELECT CAST(timezone('UTC', ts) AS DATE) AS day, ucc AS country_code, count(*) AS alerts, count(DISTINCT user_id) AS users
 FROM ({_with_country_sql('alerts')}) GROUP BY ALL
 """
 
@@ -250,7 +250,7 @@ FROM lagged GROUP BY marketing_channel
 
 EVENTS_BY_COUNTRY_AGE_BAND_SQL = RECORDS_CTE + events.MATCHED_CTE + """
 , rows AS (
-    SELECT k.user_id, k.event_name, u.country_code, u.birthdate, CAST(k.ts AS DATE) AS d
+    SELECT k.user_id, k.event_name, u.country_code, u.birthdate, CAST(timezone('UTC', k.ts) AS DATE) AS d
     FROM keyed k JOIN users u ON u.id = k.uid
 ), aged AS (
     SELECT *, year(d) - year(birthdate)
