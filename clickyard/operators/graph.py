@@ -29,10 +29,10 @@ def components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         via_label = (edges.join(labels, "node").groupBy("via").agg(F.min("label").alias("label")))
         new_labels = (edges.join(via_label, "via").groupBy("node").agg(F.min("label").alias("label"))
                       .checkpoint())
-        changed = (new_labels.alias("n").join(labels.alias("o"), "node")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
+        settled = (new_labels.alias("n").join(labels.alias("o"), "node")
+                   .where(F.col("n.label") != F.col("o.label")).isEmpty())
         labels = new_labels
-        if changed == 0:
+        if settled:
             return labels.withColumnRenamed("label", "component")
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
