@@ -14,6 +14,7 @@ from tests.helpers import message, topic_frame
 
 
 def test_parsing_keeps_every_record(spark):
+    # Made-up payloads, several deliberately corrupted for the test.
     payloads = [
         (b'{"user_id":"1","event_name":"visit","x":1}', "1", "visit"),
         (b'{"user_id":42}', "42", None),
@@ -33,6 +34,7 @@ def test_parsing_keeps_every_record(spark):
 
 
 def test_bad_bytes_become_replacement_characters(spark):
+    # A made-up payload with deliberately invalid UTF-8 bytes.
     df = spark.createDataFrame([(b'{"user_id":"a\xffb"}',)], "value binary")
     row = df.select(parse_event(payload_text("value")).alias("e")).first()
     assert row["e"]["user_id"] == "a�b"
@@ -42,6 +44,7 @@ def test_enrichment_matches_digits_and_redacts(spark):
     users = spark.createDataFrame(
         [(7, dt.date(1990, 2, 3), "GB", "ua", None), (8, None, "FR", None, None)],
         "id bigint, birthdate date, country_code string, web_user_agent string, created_at timestamp")
+    # Made-up events and address for the test.
     rows = [
         {"user_id": "7", "event_name": "order_confirmed", "page": "/pay", "order_email": "a@example.com"},
         {"user_id": "8", "event_name": "visit"},
@@ -123,6 +126,7 @@ ATTRIBUTION_CASES = [
 
 
 def test_attribution_rules(spark):
+    # Made-up events; the last payload is deliberately unreadable.
     msgs = [message(0, o, 0, {"user_id": u, "event_name": e, "order_id": oid, "channel": c})
             for o, u, e, oid, c, _ in ATTRIBUTION_CASES] + [message(0, 15, 0, b"not json")]
     recs = parse_records(topic_frame(spark, msgs))
