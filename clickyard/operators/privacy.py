@@ -11,6 +11,12 @@ from clickyard.schemas import REDACTED
 # then a domain label followed by one or more '.label' groups.
 EMAIL_IN_TEXT_PATTERN = r"[A-Za-z0-9._%+-]+(?:@|%40)[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 
+# The same test, anchored at the separator: text holds an address exactly when one
+# local-part character stands right before '@' or '%40' and a domain follows, since
+# any longer local part ends with such a character.  Searching for this form takes
+# linear time, where the unanchored local part is retried from every position.
+_EMAIL_AT_SEPARATOR = r"[A-Za-z0-9._%+-](?:@|%40)[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+
 
 def redact(df: DataFrame, columns=("order_email",), token: str = REDACTED) -> DataFrame:
     """Overwrite the given columns with a fixed token on every row, NULLs included."""
@@ -18,8 +24,10 @@ def redact(df: DataFrame, columns=("order_email",), token: str = REDACTED) -> Da
 
 
 def contains_email(text: Column | str) -> Column:
+    """True when the text holds an address (see EMAIL_IN_TEXT_PATTERN); False for NULL."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(text.rlike("(?i)" + EMAIL_IN_TEXT_PATTERN), F.lit(False))
+    has_separator = text.contains("@") | text.contains("%40")
+    return F.coalesce(F.when(has_separator, text.rlike(_EMAIL_AT_SEPARATOR)), F.lit(False))
 
 
 def emails_in_fields(records: DataFrame, fields=("page", "item_url")) -> DataFrame:

@@ -48,3 +48,16 @@ def test_addresses_in_urls(spark):
                                 for i, p in enumerate(pages)])
     got = {(r["offset"], r["field"]) for r in emails_in_fields(parse_records(topic)).collect()}
     assert got == {(0, "page"), (1, "item_url"), (3, "page"), (5, "page")}
+
+
+def test_anchored_address_test_equals_the_full_pattern():
+    import random
+    import re
+
+    from clickyard.operators.privacy import _EMAIL_AT_SEPARATOR, EMAIL_IN_TEXT_PATTERN
+
+    rng = random.Random(4)
+    alphabet = "ab.%4@0-+x."
+    for _ in range(3000):
+        text = "".join(rng.choice(alphabet) for _ in range(rng.randrange(0, 14)))
+        assert bool(re.search(EMAIL_IN_TEXT_PATTERN, text)) == bool(re.search(_EMAIL_AT_SEPARATOR, text)), text
