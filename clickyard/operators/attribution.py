@@ -5,18 +5,18 @@ user ids compared as exact text and NULL as one user.  An order is credited
 to that channel when the visit is earlier than the order, and to 'organic'
 otherwise; any other record keeps its own channel.
 
-The first touch is an aggregate with map-side combining, so a hot user or
-the anonymous user costs one partial row per task.  Only orders are joined
-to it; every other record passes by without a shuffle.
+Per-user first touches are an aggregate with map-side combining, so a hot
+user or the anonymous user costs one partial row per task.  Crediting
+orders needs no join of records to users: see :func:`attribute`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickyard.functions.keys import is_event, own_channel
-from clickyard.operators.records import once_per_record
+from clickyard.functions.timecols import MICROS_PER_SECOND, micros
 from clickyard.schemas import ORDER_CONFIRMED, ORGANIC, VISIT
 
 
@@ -30,44 +30,61 @@ def first_touches(records: DataFrame) -> DataFrame:
                         F.col("v.offset").alias("offset"), F.col("v.channel").alias("channel"))
 
 
-def orders_with_touch(orders: DataFrame, touches: DataFrame) -> DataFrame:
-    """Orders paired with their user's first touch when that visit is earlier.
+def attribute(records: DataFrame, orders_only: bool = False, bucket_seconds: float = 3600) -> DataFrame:
+    """Attribution rows in one pass over the records.
 
-    Output: the order's columns plus touch_partition, touch_offset, touch_ts
-    (NULL when there is no earlier visit) and marketing_channel.
-    """
-    ft = touches.select(F.col("user_id").alias("_ft_user"), F.col("first_ts").alias("_ft_ts"),
-                        F.col("partition").alias("_ft_partition"), F.col("offset").alias("_ft_offset"),
-                        F.col("channel").alias("_ft_channel"))
-    joined = orders.join(ft, orders["user_id"].eqNullSafe(ft["_ft_user"]), "left")
-    # A struct holding NULLs sorts first, so a missing touch is ruled out explicitly.
-    earlier = F.col("_ft_ts").isNotNull() & (
-        F.struct(F.col("_ft_ts"), F.col("_ft_partition"), F.col("_ft_offset"))
-        < F.struct(F.col("ts"), F.col("partition"), F.col("offset")))
-    return (joined
-            .withColumn("touch_partition", F.when(earlier, F.col("_ft_partition")))
-            .withColumn("touch_offset", F.when(earlier, F.col("_ft_offset")))
-            .withColumn("touch_ts", F.when(earlier, F.col("_ft_ts")))
-            .withColumn("marketing_channel", F.when(earlier, F.col("_ft_channel")).otherwise(F.lit(ORGANIC)))
-            .drop("_ft_user", "_ft_ts", "_ft_partition", "_ft_offset", "_ft_channel"))
-
-
-def attribute(records: DataFrame, orders_only: bool = False) -> DataFrame:
-    """Attribution rows: (partition, offset, user_id, order_id, marketing_channel, ts).
+    Output: partition, offset, ts, user_id, order_id, event_name,
+    marketing_channel, and for orders the earlier first touch
+    (touch_partition, touch_offset, touch_ts; NULL when there is none).
+    ``records`` holds parsed records (partition, offset, ts, user_id,
+    order_id, event_name, channel); landed copies may still be present.
 
-    ``records`` holds parsed records with partition, offset, ts, user_id,
-    order_id, event_name and channel; landed copies may still be present.
-    First touches are taken from all visits (a minimum is not changed by
-    copies); orders and other records are each filtered before their
-    de-duplication, so every record is shuffled once.  Every record gives a
-    row unless ``orders_only``.
+    An order is credited exactly when its user's first visit is earlier than
+    the order, so the credit is the earliest visit among those before it.
+    Records are partitioned by (user, time bucket): inside a bucket a running
+    minimum gives the earliest visit before each row, and a small table of
+    each bucket's earliest visit, with a running minimum over the user's
+    earlier buckets, gives the rest.  One shuffle carries the records; a hot
+    user is spread over its buckets; NULL is one user.
     """
     is_order = is_event("event_name", ORDER_CONFIRMED)
-    orders = once_per_record(records.where(is_order).select("partition", "offset", "ts", "user_id", "order_id"))
-    credited = orders_with_touch(orders, first_touches(records)).select(
-        "partition", "offset", "user_id", "order_id", "marketing_channel", "ts")
+    is_visit = is_event("event_name", VISIT)
+    bucket = int(round(bucket_seconds * MICROS_PER_SECOND))
+    rows = records.select("partition", "offset", "ts", "user_id", "order_id", "event_name", "channel")
     if orders_only:
-        return credited
-    others = once_per_record(records.where(~is_order).select(
-        "partition", "offset", "user_id", "order_id", own_channel("channel").alias("marketing_channel"), "ts"))
-    return credited.unionByName(others)
+        rows = rows.where(is_order | is_visit)
+    # Every row carries a candidate; the leading flag ranks real visits before any other row,
+    # so minima never have to skip NULL structs.
+    candidate = F.struct((~is_visit).cast("int").alias("absent"), "ts", "partition", "offset",
+                         own_channel("channel").alias("channel"))
+    # The user key is (id or '', id is NULL): plain columns, so NULL is one user and stays
+    # apart from the empty id, and joins on it are ordinary equi-joins.  Keys are not
+    # nullable, so no NOT NULL filter is inferred on one branch only and both branches
+    # share one shuffle.
+    rows = (rows.withColumns({"_uk": F.coalesce("user_id", F.lit("")), "_un": F.col("user_id").isNull(),
+                              "_b": F.coalesce(F.floor(micros("ts") / F.lit(bucket)), F.lit(0))})
+            .repartition("_uk", "_un", "_b")
+            .distinct()
+            .withColumn("_v", candidate))
+    same_bucket = Window.partitionBy("_uk", "_un", "_b")
+    earlier_here = same_bucket.orderBy("ts", "partition", "offset").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumns({"_here": F.min("_v").over(earlier_here), "_first": F.min("_v").over(same_bucket)})
+    # One row per user and bucket, derived from the same partitioned rows so the
+    # shuffle above is shared rather than repeated.
+    earlier_buckets = Window.partitionBy("_uk", "_un").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = (rows.select("_uk", "_un", "_b", "_first").distinct()
+               .withColumn("_before", F.min("_first").over(earlier_buckets)).drop("_first"))
+    rows = rows.drop("_first").join(buckets, ["_uk", "_un", "_b"])
+
+    def visit(c: str):
+        return F.when(F.col(c).getField("absent") == 0, F.col(c))
+
+    # Any visit of an earlier bucket precedes every row of this one.
+    touch = F.when(is_order, F.coalesce(visit("_before"), visit("_here")))
+    out = rows.select(
+        "partition", "offset", "ts", "user_id", "order_id", "event_name",
+        F.when(is_order, F.coalesce(touch.getField("channel"), F.lit(ORGANIC)))
+        .otherwise(own_channel("channel")).alias("marketing_channel"),
+        touch.getField("partition").alias("touch_partition"), touch.getField("offset").alias("touch_offset"),
+        touch.getField("ts").alias("touch_ts"))
+    return out.where(is_order) if orders_only else out

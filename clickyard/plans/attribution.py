@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickyard.functions.keys import is_event
-from clickyard.operators.attribution import attribute, first_touches, orders_with_touch
-from clickyard.operators.records import once_per_record, parse_records
+from clickyard.operators.attribution import attribute, first_touches
+from clickyard.operators.records import parse_records
 from clickyard.plans.events import RECORDS_CTE
-from clickyard.schemas import ATTRIBUTION_FIELDS, ORDER_CONFIRMED
+from clickyard.schemas import ATTRIBUTION_FIELDS
 from clickyard.sources.tables import ShopTables
 
 ATTRIBUTION_COLUMNS = ("partition", "offset", "user_id", "order_id", "marketing_channel")
@@ -41,10 +40,8 @@ def first_touch_per_user(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orders_and_touches(topic: DataFrame) -> DataFrame:
-    recs = attribution_records(topic)
-    orders = once_per_record(recs.where(is_event("event_name", ORDER_CONFIRMED)).select(
-        "partition", "offset", "ts", "user_id", "order_id"))
-    return orders_with_touch(orders, first_touches(recs))
+    """Confirmed orders with ts, their earlier first touch and credited channel."""
+    return attribute(attribution_records(topic), orders_only=True)
 
 
 def join_first_touch(spark: SparkSession, root: str) -> DataFrame:
