@@ -91,3 +91,39 @@ def test_components_equal_union_find(spark):
     df = spark.createDataFrame(edges, "node string, via string")
     got = {r["node"]: r["component"] for r in components(df).collect()}
     assert got == want
+
+
+def brute_attribution(events):
+    """Sequential model: (partition, offset) -> credited channel, for every record."""
+    def own(c):
+        return c if c else "organic"
+    out = {}
+    for p, t, off, user, name, channel in events:
+        key = (t, p, off)
+        if name == "order_confirmed":
+            visits = [(vt, vp, vo, own(vc)) for vp, vt, vo, vu, vn, vc in events
+                      if vn == "visit" and vu == user]
+            first = min(visits) if visits else None
+            out[(p, off)] = first[3] if first and first[:3] < key else "organic"
+        else:
+            out[(p, off)] = own(channel)
+    return out
+
+
+attribution_strategy = st.lists(
+    st.tuples(st.integers(0, 1), st.integers(0, 30), st.sampled_from(["a", "b", "", None]),
+              st.sampled_from(["visit", "order_confirmed", "page_view"]),
+              st.sampled_from(["email", "social", "", None])), min_size=1, max_size=50)
+
+
+@settings(max_examples=15, deadline=None)
+@given(attribution_strategy, st.sampled_from([1, 7, 3600]))
+def test_one_pass_attribution_equals_model(spark, raw, bucket):
+    from clickyard.operators.attribution import attribute
+
+    events = [(p, t, off, u, n, c) for off, (p, t, u, n, c) in enumerate(raw)]
+    topic = topic_frame(spark, [message(p, off, t, {"user_id": u, "event_name": n, "channel": c,
+                                                    "order_id": f"o{off}"}) for p, t, off, u, n, c in events])
+    got = {(r["partition"], r["offset"]): r["marketing_channel"]
+           for r in attribute(parse_records(topic), bucket_seconds=bucket).collect()}
+    assert got == brute_attribution(events)
