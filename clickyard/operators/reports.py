@@ -3,7 +3,8 @@
 Distinct counts use Spark's distinct aggregation, which first groups by the
 report key and the counted value (spreading a hot key over many tasks) and
 only then by the report key.  Top-k per group uses a ranking window whose
-limit Spark applies before the shuffle.
+limit Spark applies before the shuffle.  Exact quantiles rank only the
+values of the one bin that holds each target rank.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickyard.functions.keys import is_event, is_present, numeric_user_id
-from clickyard.functions.timecols import seconds_between, utc_date, whole_years
+from clickyard.functions.timecols import micros, utc_date, whole_years
 from clickyard.schemas import ADD_TO_CART, CHECKOUT_STARTED, ORDER_CONFIRMED, VISIT
 
 UNMATCHED = "unmatched"
@@ -109,10 +110,43 @@ def funnel(records: DataFrame, touches: DataFrame) -> DataFrame:
         .withColumn("order_rate", F.col("ordered") / F.col("users")))
 
 
+def exact_quantiles(values: DataFrame, group: str, value: str, probabilities: dict[str, float],
+                    bin_width: int = 1 << 20) -> DataFrame:
+    """Per group: for each name, the smallest value v with at least p of the group's values <= v.
+
+    ``value`` must be an integer column.  Exact, without holding a group's
+    values in one buffer: counts per (group, value) are binned, cumulative
+    bin counts (a small table) locate the bin holding each target rank, and
+    only that bin's distinct values are ranked.  Output: group, ``n`` and
+    one column per name.
+    """
+    counts = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c")) \
+        .withColumn("_bin", F.floor(F.col(value) / F.lit(bin_width)))
+    bins = counts.groupBy(group, "_bin").agg(F.sum("_c").alias("_bc"))
+    upto = Window.partitionBy(group).orderBy("_bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    bins = bins.withColumns({"_through": F.sum("_bc").over(upto), "_n": F.sum("_bc").over(Window.partitionBy(group))})
+    targets = bins.select(group, "_bin", "_n", "_through", "_bc", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("q"), F.ceil(F.col("_n") * F.lit(p)).cast("bigint").alias("k"))
+        for name, p in probabilities.items()])).alias("_t"))
+    targets = targets.where((F.col("_through") - F.col("_bc") < F.col("_t.k")) & (F.col("_t.k") <= F.col("_through")))
+    targets = targets.select(group, "_bin", "_n", F.col("_t.q").alias("_q"),
+                             (F.col("_t.k") - (F.col("_through") - F.col("_bc"))).alias("_rank"))
+    in_bin = counts.join(targets, [group, "_bin"])
+    running = Window.partitionBy(group, "_q").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = (in_bin.withColumn("_cum", F.sum("_c").over(running)).where(F.col("_cum") >= F.col("_rank"))
+             .groupBy(group, "_q").agg(F.min(value).alias("_v"), F.max("_n").alias("_n")))
+    return found.groupBy(group).agg(
+        F.max("_n").alias("n"), *[F.max(F.when(F.col("_q") == name, F.col("_v"))).alias(name) for name in probabilities])
+
+
 def lag_quantiles(orders: DataFrame) -> DataFrame:
-    """Per channel: orders, and the lower median and 90th percentile of the order lag in seconds."""
-    lagged = orders.withColumn("_lag", seconds_between("ts", "touch_ts"))
-    return lagged.groupBy("marketing_channel").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _lag)").alias("median_lag_s"),
-        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY _lag)").alias("p90_lag_s"))
+    """Per channel: orders, and the lower median and 90th percentile of the order lag in seconds.
+
+    Lags are whole milliseconds, so the quantiles are computed exactly on
+    integer milliseconds and reported in seconds.
+    """
+    lagged = orders.select("marketing_channel", (micros("ts") - micros("touch_ts")).alias("_lag_us"))
+    q = exact_quantiles(lagged, "marketing_channel", "_lag_us", {"median": 0.5, "p90": 0.9},
+                        bin_width=1 << 30)
+    return q.select("marketing_channel", F.col("n").alias("orders"),
+                    (F.col("median") / F.lit(1e6)).alias("median_lag_s"), (F.col("p90") / F.lit(1e6)).alias("p90_lag_s"))
