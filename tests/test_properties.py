@@ -127,3 +127,22 @@ def test_one_pass_attribution_equals_model(spark, raw, bucket):
     got = {(r["partition"], r["offset"]): r["marketing_channel"]
            for r in attribute(parse_records(topic), bucket_seconds=bucket).collect()}
     assert got == brute_attribution(events)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["x", "y"]), st.integers(0, 60)), min_size=1, max_size=80),
+       st.sampled_from([1, 4, 1 << 20]))
+def test_exact_quantiles_equal_sorted_ranks(spark, rows, bin_width):
+    import math
+
+    from clickyard.operators.reports import exact_quantiles
+
+    df = spark.createDataFrame(rows, "g string, v bigint")
+    got = {r["g"]: (r["n"], r["q50"], r["q90"]) for r in
+           exact_quantiles(df, "g", "v", {"q50": 0.5, "q90": 0.9}, bin_width=bin_width).collect()}
+    want = {}
+    for g in {g for g, _ in rows}:
+        values = sorted(v for h, v in rows if h == g)
+        n = len(values)
+        want[g] = (n, values[math.ceil(0.5 * n) - 1], values[math.ceil(0.9 * n) - 1])
+    assert got == want
