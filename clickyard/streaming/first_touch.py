@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,12 +51,12 @@ def _user_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Itera
     orders = (pd.concat([orders, fresh], ignore_index=True)
               .drop_duplicates(["part", "off"], keep="first").reset_index(drop=True))
 
-    def credit(row):
-        if ft is not None and ft[:3] < (int(row["t"]), int(row["part"]), int(row["off"])):
-            return ft[3]
-        return ORGANIC
-
-    now = orders.apply(credit, axis=1) if len(orders) else pd.Series([], dtype=object)
+    if ft is None or not len(orders):
+        now = pd.Series([ORGANIC] * len(orders), index=orders.index, dtype=object)
+    else:
+        t, part, off = (orders[c].astype("int64") for c in ("t", "part", "off"))
+        earlier = (ft[0] < t) | ((ft[0] == t) & ((ft[1] < part) | ((ft[1] == part) & (ft[2] < off))))
+        now = pd.Series(np.where(earlier, ft[3], ORGANIC), index=orders.index, dtype=object)
     changed = orders["credit"].isna() | (orders["credit"] != now)
     out = orders[changed]
     orders["credit"] = now
