@@ -2,7 +2,8 @@
 
 Labels spread through the bipartite user-address graph: each address takes
 the smallest label of its users, then each user the smallest label of its
-addresses, until no user label changes.  Every round is two aggregates and
+addresses and of its label's own label (pointer jumping, so long chains
+settle in logarithmically many rounds), until no user label changes.  Every round is two aggregates and
 two joins keyed by address and by user; lineage is cut each round with a
 reliable checkpoint in the session's checkpoint folder.
 """
@@ -27,11 +28,16 @@ def components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     labels = edges.select("node").distinct().withColumn("label", F.col("node"))
     for _ in range(max_rounds):
         via_label = (edges.join(labels, "node").groupBy("via").agg(F.min("label").alias("label")))
-        new_labels = (edges.join(via_label, "via").groupBy("node").agg(F.min("label").alias("label"))
-                      .checkpoint())
-        settled = (new_labels.alias("n").join(labels.alias("o"), "node")
+        spread = edges.join(via_label, "via").groupBy("node").agg(F.min("label").alias("label"))
+        # Pointer jumping: a label is itself a node of the same component, so taking the
+        # smaller of a node's label and that label's own label halves chains each round.
+        jumped = (spread.alias("s").join(spread.alias("l"), F.col("s.label") == F.col("l.node"), "left")
+                  .select(F.col("s.node").alias("node"),
+                          F.least(F.col("s.label"), F.coalesce(F.col("l.label"), F.col("s.label"))).alias("label"))
+                  .checkpoint())
+        settled = (jumped.alias("n").join(labels.alias("o"), "node")
                    .where(F.col("n.label") != F.col("o.label")).isEmpty())
-        labels = new_labels
+        labels = jumped
         if settled:
             return labels.withColumnRenamed("label", "component")
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
