@@ -10,14 +10,17 @@ from clickyard.schemas import ATTRIBUTION_COLUMN_WIDTH
 def read_users_jdbc(spark: SparkSession, url: str, properties: dict[str, str],
                     table: str = "users", num_partitions: int = 8,
                     lower_bound: int | None = None, upper_bound: int | None = None) -> DataFrame:
-    """Read the four dimension columns in parallel ranges of ``id``."""
-    reader = (spark.read.format("jdbc").option("url", url).options(**properties)
-              .option("dbtable", f"(SELECT id, birthdate, country_code, web_user_agent FROM {table}) u"))
+    """Read the four dimension columns, in parallel ranges of ``id`` when bounds are given.
+
+    Spark builds the query: the selected columns are pushed into it and quoted
+    for the database's dialect.
+    """
+    reader = (spark.read.format("jdbc").option("url", url).options(**properties).option("dbtable", table))
     if lower_bound is not None and upper_bound is not None:
         reader = (reader.option("partitionColumn", "id")
                   .option("lowerBound", str(lower_bound)).option("upperBound", str(upper_bound))
                   .option("numPartitions", str(num_partitions)))
-    return reader.load()
+    return reader.load().select("id", "birthdate", "country_code", "web_user_agent")
 
 
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str],

@@ -65,3 +65,19 @@ def test_kafka_options():
     assert opts["kafka.sasl.mechanism"] == "SCRAM-SHA-512" and opts["kafka.security.protocol"] == "SASL_SSL"
     assert opts["maxOffsetsPerTrigger"] == "1000"
     assert sink_options("broker:9096", "processed-events")["topic"] == "processed-events"
+
+
+def test_users_read_in_parallel_id_ranges(spark):
+    from clickyard.sources.jdbc import read_users_jdbc
+
+    url = "jdbc:derby:memory:clickyard_users;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    # Made-up profiles; the embedded test database rejects NULL text, so every field is set.
+    users = spark.createDataFrame([(i, dt.date(1990, 1, 1 + i % 28), "GB", f"agent {i}", "extra")
+                                   for i in range(1, 41)],
+                                  "id bigint, birthdate date, country_code string, web_user_agent string, note string")
+    append_jdbc(users, url, "users", props)
+    back = read_users_jdbc(spark, url, props, num_partitions=4, lower_bound=1, upper_bound=40)
+    assert back.columns == ["id", "birthdate", "country_code", "web_user_agent"]
+    assert back.rdd.getNumPartitions() == 4
+    assert bag(back.collect()) == bag(users.drop("note").collect())
