@@ -11,7 +11,13 @@ at least ``min_words - spread + 1`` of its words follow there.
    neighbour may lie in a repeated passage.
 2. From such a suffix the match is extended to the left and right: all passages
    of ``min_words`` words around it are looked up in the corpus.
-3. Overlapping repeated passages of a document are put together.
+3. Overlapping repeated passages of a document are put together.  Of equal
+   passages the one with the smallest id and place is the first, all others are
+   copies.
+
+Passages are never gathered by their text: each distinct one is reduced to its
+first place and whether it has another.  So a passage that many documents share
+stays a single row.
 
 The result is exact but for 64-bit hash collisions: a word is reported if and
 only if it lies in a passage of ``min_words`` words that occurs at least twice.
@@ -22,7 +28,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickyard.llm.text import prepare, settle, spaced_words, texts
@@ -61,11 +67,21 @@ def chosen_places(rolling: Rolling, spread: int) -> np.ndarray:
                                      for i in range(0, len(windows), 65536)]))
 
 
-def suffixes(docs: DataFrame, min_words: int, spread: int) -> DataFrame:
-    """(suffix, id, place) for rows of (id, text)."""
-    kind = "struct<suffix:array<long>,place:array<int>>"
+def _lists(rows: list[tuple[np.ndarray, np.ndarray]]) -> pa.Array:
+    """Hashes and their places for each text."""
+    ends = pa.array(np.cumsum([0, *(len(places) for _, places in rows)]).astype(np.int32))
+    hashes = np.concatenate([np.zeros(0, np.int64), *(h.view(np.int64) for h, _ in rows)])
+    places = np.concatenate([np.zeros(0, np.int32), *(p.astype(np.int32) for _, p in rows)])
+    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(ends, pa.array(c)) for c in (hashes, places)],
+                                      names=["hash", "place"])
+
+
+HASHES = "struct<hash:array<long>,place:array<int>>"
 
-    @F.arrow_udf(kind)
+
+def suffixes(docs: DataFrame, min_words: int, spread: int) -> DataFrame:
+    """(id, found): the chosen suffixes of each text and their places."""
+    @F.arrow_udf(HASHES)
     def choose(column: pa.Array) -> pa.Array:
         out = []
         for text in texts(column):
@@ -73,12 +89,15 @@ def suffixes(docs: DataFrame, min_words: int, spread: int) -> DataFrame:
             runs = rolling.runs(min_words - spread + 1)
             places = chosen_places(rolling, spread)
             places = places[places < len(runs)]
-            out.append((runs[places].view(np.int64), places.astype(np.int32)))
-        ends = pa.array(np.cumsum([0, *(len(p) for _, p in out)]).astype(np.int32))
-        columns = [pa.array(np.concatenate([o[i] for o in out])) for i in (0, 1)]
-        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(ends, c) for c in columns], names=["suffix", "place"])
-    return (docs.select("id", choose("text").alias("s")).select("id", F.explode(F.arrays_zip("s.suffix", "s.place")).alias("s"))
-            .select("s.suffix", "id", "s.place"))
+            out.append((runs[places], places))
+        return _lists(out)
+    return docs.select("id", choose("text").alias("found"))
+
+
+def one_by_one(found: DataFrame) -> DataFrame:
+    """(hash, id, place) for rows of (id, found)."""
+    return (found.select("id", F.explode(F.arrays_zip("found.hash", "found.place")).alias("f"))
+            .select("f.hash", "id", "f.place"))
 
 
 def equal_neighbours(batches):
@@ -92,7 +111,7 @@ def equal_neighbours(batches):
         table = pa.Table.from_batches([batch])
         if held is not None:
             table = pa.concat_tables([held, table])
-        keys = np.asarray(table["suffix"].combine_chunks())
+        keys = np.asarray(table["hash"].combine_chunks())
         same = keys[1:] == keys[:-1]
         found = np.concatenate([[held is None], same]) | np.concatenate([same, [False]])
         if held is not None and held_was_equal:
@@ -105,23 +124,24 @@ def equal_neighbours(batches):
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50,
                       spread: int = 30) -> DataFrame:
-    """(id, first_word, last_word, first_id) for every longest run of repeated words in a document.
+    """(id, first_word, last_word, copied_words) for every longest run of repeated passages in a document.
 
-    ``last_word`` is exclusive; ``first_id`` is the smallest id that has one of the
-    run's passages.  Words are lower-cased and lie between white space.  Only ids
-    with repeats are returned.  Rows without an id are left out; rows that share
-    an id count as copies of each other and are reported together.
+    ``last_word`` is exclusive.  ``copied_words`` counts the run's words in passages
+    that occur before, at a smaller id or place: those to drop if one copy is to
+    stay.  Words are lower-cased and lie between white space.  Only documents with
+    repeats are returned.  Rows without an id are left out; rows that share an id
+    are read as copies of each other.
     """
     if min_words < spread + SEED_WORDS - 1:
         raise ValueError(f"min_words must be at least {spread + SEED_WORDS - 1} for places {spread} words apart")
     docs = prepare(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
     kind = docs.schema["id"].dataType.simpleString()
-    ordered = settle(suffixes(docs, min_words, spread))
-    ordered = ordered.repartitionByRange("suffix", "id", "place").sortWithinPartitions("suffix", "id", "place")
+    ordered = one_by_one(settle(suffixes(docs, min_words, spread)))
+    ordered = ordered.repartitionByRange("hash", "id", "place").sortWithinPartitions("hash", "id", "place")
     maybe = ordered.mapInArrow(equal_neighbours, f"id {kind}, place int").groupBy("id").agg(
         F.collect_set("place").alias("places"))
 
-    @F.arrow_udf("struct<passage:array<long>,place:array<int>>")
+    @F.arrow_udf(HASHES)
     def around(column: pa.Array, places: pa.Array) -> pa.Array:
         out = []
         for text, near in zip(texts(column), places):
@@ -132,23 +152,37 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                     wanted[first] += 1
                     wanted[min(place + 1, len(runs))] -= 1
             at = np.flatnonzero(np.cumsum(wanted)[:-1])
-            out.append((runs[at].view(np.int64), at.astype(np.int32)))
-        ends = pa.array(np.cumsum([0, *(len(p) for _, p in out)]).astype(np.int32))
-        columns = [pa.array(np.concatenate([o[i] for o in out])) for i in (0, 1)]
-        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(ends, c) for c in columns], names=["passage", "place"])
-
-    found = settle(docs.join(maybe, "id").select("id", around("text", "places").alias("p"))
-                   .select("id", F.explode(F.arrays_zip("p.passage", "p.place")).alias("p"))
-                   .select("p.passage", "id", "p.place"))
-    repeated = (found.groupBy("passage").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first_id"))
-                .where("n > 1").drop("n"))
-    return merged(found.join(repeated, "passage"), min_words).withColumnRenamed("id", id_col)
-
-
-def merged(passages: DataFrame, min_words: int) -> DataFrame:
-    """Put passages of ``min_words`` words that overlap or touch together."""
-    by_place = Window.partitionBy("id").orderBy("place")
-    begins = F.coalesce(F.col("place") > F.lag("place").over(by_place) + min_words, F.lit(True))
-    return (passages.withColumn("begins", begins.cast("int")).withColumn("run", F.sum("begins").over(by_place))
-            .groupBy("id", "run").agg(F.min("place").alias("first_word"), (F.max("place") + min_words).alias("last_word"),
-                                      F.min("first_id").alias("first_id")).drop("run"))
+            out.append((runs[at], at))
+        return _lists(out)
+
+    found = settle(docs.join(maybe, "id").select("id", around("text", "places").alias("found")))
+    firsts = (one_by_one(found).groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "place")).alias("first"))
+              .groupBy("first.id").agg(F.collect_list(F.when(F.col("n") == 1, F.col("first.place"))).alias("single"),
+                                       F.collect_list(F.when(F.col("n") > 1, F.col("first.place"))).alias("first")))
+    none = F.array().cast("array<int>")
+    runs = _runs(min_words)(F.col("found.place"), F.coalesce("single", none), F.coalesce("first", none))
+    return (found.join(firsts, "id", "left").select("id", F.explode(runs).alias("r")).select("id", "r.*")
+            .withColumnRenamed("id", id_col).distinct())
+
+
+def _runs(min_words: int):
+    """Put the repeated passages of a document, those not ``single``, together."""
+    names = ["first_word", "last_word", "copied_words"]
+
+    def covered(places: np.ndarray, begin: int, end: int) -> int:
+        places = places[(places >= begin) & (places < end)]
+        return int(np.minimum(np.diff(np.append(places, 1 << 40)), min_words).sum())
+
+    @F.arrow_udf(f"array<struct<{','.join(n + ':int' for n in names)}>>")
+    def runs(places: pa.Array, single: pa.Array, first: pa.Array) -> pa.Array:
+        out = []
+        for own in zip(places, single, first):
+            every, alone, begun = (np.unique(np.asarray(x.values)) for x in own)
+            repeated = np.setdiff1d(every, alone, assume_unique=True)
+            copies = np.setdiff1d(repeated, begun, assume_unique=True)
+            cuts = np.flatnonzero(np.diff(repeated) > min_words) + 1
+            out.append([(int(r[0]), int(r[-1]) + min_words, covered(copies, r[0], r[-1] + 1))
+                        for r in np.split(repeated, cuts) if len(r)])
+        rows = [[dict(zip(names, r)) for r in run] for run in out]
+        return pa.array(rows, pa.list_(pa.struct([(n, pa.int32()) for n in names])))
+    return runs

@@ -164,7 +164,12 @@ def test_repeated_passages_equal_all_windows(spark, docs):
                      for p in range(a, a + least)}
     rows = passages.repeated_passages(docs, min_words=least).collect()
     assert {(r.doc_id, p) for r in rows for p in range(r.first_word, r.last_word)} == expected
-    assert expected and all(r.first_id <= r.doc_id for r in rows)
+    seen, copied = set(), set()
+    for i, w in texts.items():
+        for a in range(len(w) - least + 1):
+            copied |= {(i, p) for p in range(a, a + least)} if (window := tuple(w[a:a + least])) in seen else set()
+            seen.add(window)
+    assert expected and sum(r.copied_words for r in rows) == len(copied)
 
 
 def test_neighbours_equal_all_distances(spark):
