@@ -22,15 +22,21 @@ from pyspark.sql import functions as F
 
 from clickyard.llm.bpe import load_tokenizer, pieces
 from clickyard.llm.lattice import Lattice
-from clickyard.llm.text import flat_words, least_count, prepare, settle
+from clickyard.llm.text import flat_words, least_count, prepare, runs_of_rows, settle
 
+BYTES_AT_ONCE = 1 << 21
 SPACES = b" \t\n\r\x0b\x0c"
 
 
+def _parts(texts: pa.Array):
+    """Runs of texts that are small enough to be handled at once."""
+    return runs_of_rows(pc.binary_length(texts).fill_null(0).to_pylist(), BYTES_AT_ONCE)
+
+
 def word_counts(docs: DataFrame, text_col: str, trains: Column) -> DataFrame:
     """(word, n, seen): how often each word occurs in the training texts and in all."""
     def count(batches):
-        for batch in batches:
+        for batch in (b.slice(first, end - first) for b in batches for first, end in _parts(b.column(0))):
             words, sizes = flat_words(batch.column(0))
             training = pa.array(np.repeat(np.asarray(batch.column(1).fill_null(False)), sizes))
             for own, is_training in ((training, 1), (pc.invert(training), 0)):
@@ -65,7 +71,7 @@ def piece_scores(words: DataFrame, ends: int, tokenizer_json: str) -> tuple[dict
 
 
 def log_likelihood(docs: DataFrame, trains: Column, tokenizer_json: str, text_col: str = "text",
-                   table_words: int = 500_000) -> DataFrame:
+                   table_words: int = 200_000) -> DataFrame:
     """Add n_tokens, n_known, train_tokens, base_score and score to every text.
 
     ``trains`` marks the training texts.  ``score`` is the model's log10
@@ -103,6 +109,9 @@ def log_likelihood(docs: DataFrame, trains: Column, tokenizer_json: str, text_co
 
     @F.arrow_udf("struct<n_tokens:long,n_known:long,base:double,score:double,rare:array<binary>>")
     def add_up(column: pa.Array) -> pa.Array:
+        return pa.concat_arrays([add_part(column[first:end]) for first, end in _parts(column)])
+
+    def add_part(column: pa.Array) -> pa.Array:
         table, (found, sizes) = shared.value, flat_words(column)
         known = table["word"].combine_chunks() if table.num_rows else pa.array([], pa.binary())
         place = pc.index_in(found, value_set=known)
