@@ -80,7 +80,7 @@ def site_lines(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_classifier(spark: SparkSession, folder: str) -> toxicity.Classifier:
     """Learned from the labelled documents outside the held-out fifth."""
     labels = read(spark, folder, "labels").select("doc_id", "toxic").where(fold("doc_id") != 0)
-    return toxicity.fit(read(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.fit(read(spark, folder, "documents"), labels)
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ applied to whole texts of any length, in the tasks.
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from dataclasses import dataclass
 
@@ -109,21 +110,23 @@ def _logistic(rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return w
 
 
-def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", max_texts: int = 1500,
-        max_bytes: int = 20_000) -> Classifier:
+def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
+        max_texts: int = 1500, max_bytes: int = 20_000) -> Classifier:
     """Fit on at most ``max_texts`` toxic and three times as many ordinary texts, of ``max_bytes`` each at most.
 
-    The sample is the texts with the smallest hashes.  Half of it trains the
-    dictionaries, half calibrates the score.  Rows without a text or label are
-    not used.  Without labels of both kinds every text scores 0.
+    The sample is the labelled ids with the smallest hashes, so that only its
+    texts are fetched.  Half of it trains the dictionaries, half calibrates the
+    score.  Rows without a text or label are not used.  Without labels of both
+    kinds every text scores 0.
     """
+    labels = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).where("id IS NOT NULL").distinct()
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sample = {}
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).alias("label")).where(
-        F.octet_length("text") <= max_bytes)
     for label, most in ((1, max_texts), (0, 3 * max_texts)):
-        found = (rows.where(F.col("label") == label).select("text").distinct()
-                 .orderBy(F.xxhash64("text"), "text").limit(most).toArrow())
-        sample[label] = list(texts(found["text"].combine_chunks())) if found.num_rows else []
+        chosen = labels.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(most)
+        found = docs.join(F.broadcast(chosen), "id").where(F.octet_length("text") <= max_bytes).select("text").toArrow()
+        sample[label] = sorted(set(texts(found["text"].combine_chunks()))) if found.num_rows else []
+        sample[label].sort(key=zlib.crc32)
     if min(map(len, sample.values())) < 2:
         return Classifier(b" " * 16, b" " * 16, (-1000.0, 0, 0, 0, 0, 0))
     common = {w for t in sample[0][::2] for w in words(t)}

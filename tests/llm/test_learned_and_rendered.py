@@ -24,7 +24,8 @@ def made_up_texts(seed: int, n: int) -> list[tuple[int, str, int]]:
 
 def test_toxicity_of_unseen_texts(spark):
     kind = "doc_id long, text string, toxic int"
-    classifier = toxicity.fit(spark.createDataFrame(made_up_texts(1, 600) + [(-1, None, 1), (-2, "x", None)], kind))
+    labelled = spark.createDataFrame(made_up_texts(1, 600) + [(-1, None, 1), (-2, "x", None), (None, "y", 1)], kind)
+    classifier = toxicity.fit(labelled, labelled)
     unseen = made_up_texts(2, 200) + [(-1, None, 0), (-2, "", 0)]
     docs = spark.createDataFrame(unseen, kind)
     scores = [(r.toxic, r.s) for r in docs.select("toxic", toxicity.toxicity(docs, classifier).alias("s")).collect()]
@@ -34,7 +35,7 @@ def test_toxicity_of_unseen_texts(spark):
 
 def test_no_labels_no_toxicity(spark):
     docs = spark.createDataFrame([(1, "a b", None)], "doc_id long, text string, toxic int")
-    assert docs.select(toxicity.toxicity(docs, toxicity.fit(docs))).first()[0] < 1e-9
+    assert docs.select(toxicity.toxicity(docs, toxicity.fit(docs, docs))).first()[0] < 1e-9
 
 
 def read_back(text: str) -> list[tuple[str, str]]:
