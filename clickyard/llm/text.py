@@ -43,6 +43,18 @@ def flat_words(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, np.diff(np.concatenate([[0], np.cumsum(first)])[ends])
 
 
+def runs_of_rows(sizes, most: int):
+    """Cut rows into runs (first, end) whose sizes add up to ``most`` at most, or of one larger row."""
+    first, total = 0, 0
+    for row, size in enumerate(sizes):
+        if row > first and total + size > most:
+            yield first, row
+            first, total = row, 0
+        total += size
+    if first < len(sizes):
+        yield first, len(sizes)
+
+
 def least_count(words: DataFrame, count_col: str, most_rows: int) -> int:
     """The smallest count so that the rows with it or a higher one number at most ``most_rows``."""
     counts = words.groupBy(count_col).agg(F.count(F.lit(1)).alias("rows"))
