@@ -29,12 +29,23 @@ def payload_text(value: Column | str = "value") -> Column:
 
 def parse_event(text: Column, fields=EVENT_FIELDS) -> Column:
     """Parse payload text into a struct of string fields with a fixed schema."""
-    return F.from_json(text, event_struct_ddl(fields), JSON_READ_OPTIONS)
+    return _only_object(text, f"struct<{event_struct_ddl(fields)}>", lambda end: end[fields[0]], fields[0])
+
+
+def _only_object(text: Column, kind: str, value, key: str = "key") -> Column:
+    """One JSON object, or NULL if anything else follows it.
+
+    The parser stops after the first value of a text.  So the payload is read as
+    the first of two elements of an array, whose second marks its end.
+    """
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{key}":"<end>"}}]')), f"array<{kind}>", JSON_READ_OPTIONS)
+    return F.when((F.size(both) == 2) & (value(F.get(both, F.lit(1))) == "<end>"), F.get(both, F.lit(0)))
 
 
 def payload_variant(text: Column) -> Column:
-    """The payload as a VARIANT, or NULL when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """The payload as a VARIANT, or NULL when it is not valid JSON, with nothing after it."""
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"<end>"]')))
+    return F.when(F.try_variant_get(both, "$[1]", "string") == "<end>", F.variant_get(both, "$[0]", "variant"))
 
 
 def json_kind(text: Column) -> Column:
@@ -43,7 +54,7 @@ def json_kind(text: Column) -> Column:
     Most payloads are objects, which the cheaper strict map parse confirms;
     only the rest are parsed to a VARIANT to tell the other kinds apart.
     """
-    is_object = F.from_json(text, "map<string,string>", JSON_READ_OPTIONS).isNotNull()
+    is_object = _only_object(text, "map<string,string>", lambda end: F.element_at(end, "key")).isNotNull()
     v = payload_variant(text)
     schema = F.schema_of_variant(v)
     return (F.when(is_object, F.lit("object"))

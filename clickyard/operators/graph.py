@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clickyard.session import ensure_checkpoint_dir
 
 
-def components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of a bipartite edge list (node, via).
 
     The component is the smallest node (byte order) reachable through shared
@@ -26,7 +26,7 @@ def components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     ensure_checkpoint_dir(spark)
     edges = edges.select("node", "via").distinct().checkpoint()
     labels = edges.select("node").distinct().withColumn("label", F.col("node"))
-    for _ in range(max_rounds):
+    while True:
         via_label = (edges.join(labels, "node").groupBy("via").agg(F.min("label").alias("label")))
         spread = edges.join(via_label, "via").groupBy("node").agg(F.min("label").alias("label"))
         # Pointer jumping: a label is itself a node of the same component, so taking the
@@ -40,7 +40,6 @@ def components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         labels = jumped
         if settled:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
 def normalized_address(email) -> F.Column:

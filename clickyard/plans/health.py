@@ -64,6 +64,11 @@ def consumer_lag_at_stop(spark: SparkSession, root: str) -> DataFrame:
     return pending_input(topic, resume_points_all(t.offset_log(), topic))
 
 
+def _pending(t: ShopTables, query_name: str) -> DataFrame:
+    """Raw records that a stopped query has still to read."""
+    return after_resume_point(t.topic_records(), resume_points(t.offset_log(), t.topic_records(), query_name))
+
+
 def _resumed(t: ShopTables, query_name: str, rows: DataFrame) -> DataFrame:
     return after_resume_point(rows, resume_points(t.offset_log(), t.topic_records(), query_name))
 
@@ -71,13 +76,13 @@ def _resumed(t: ShopTables, query_name: str, rows: DataFrame) -> DataFrame:
 def enrich_events_resume(spark: SparkSession, root: str) -> DataFrame:
     """Output of the enrichment job from its saved progress on, an uncommitted batch run again."""
     t = ShopTables(spark, root)
-    return _resumed(t, "enrich_events", events.enriched_events(t.topic_records(), t.users()))
+    return events.enriched_events(_pending(t, "enrich_events"), t.users())
 
 
 def archive_events_resume(spark: SparkSession, root: str) -> DataFrame:
     """Output of the archive job from its saved progress on."""
     t = ShopTables(spark, root)
-    return _resumed(t, "archive_events", events.archived_events(t.topic_records()))
+    return events.archived_events(_pending(t, "archive_events"))
 
 
 def cart_velocity_alerts_resume(spark: SparkSession, root: str) -> DataFrame:

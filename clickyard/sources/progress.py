@@ -17,8 +17,10 @@ def resume_points(offset_log: DataFrame, topic_records: DataFrame, query_name: s
     start offset of its batch 0; a partition the query never read resumes at
     its lowest landed offset.  One row per partition: (partition, resume_offset).
     """
-    return resume_points_all(offset_log, topic_records).where(F.col("query_name") == query_name) \
-        .select("partition", "resume_offset")
+    lowest = topic_records.groupBy("partition").agg(F.min("offset").alias("lowest_offset"))
+    logged = _logged_points(offset_log.where(F.col("query_name") == query_name)).drop("query_name")
+    return lowest.join(logged, "partition", "left").select(
+        "partition", F.coalesce("logged_offset", "lowest_offset").alias("resume_offset"))
 
 
 def _logged_points(offset_log: DataFrame) -> DataFrame:

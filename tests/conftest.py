@@ -13,7 +13,6 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": work + "/checkpoints",
         "spark.sql.warehouse.dir": work + "/warehouse",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={work}/derby.log",
     })
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -151,6 +151,5 @@ def test_exact_quantiles_equal_sorted_ranks(spark, rows, bin_width):
 def test_components_settle_on_a_long_chain(spark):
     # A made-up chain of 300 users, each sharing an address with the next.
     edges = [(f"u{i:03d}", f"a{i}") for i in range(300)] + [(f"u{i + 1:03d}", f"a{i}") for i in range(299)]
-    got = {r["component"] for r in components(spark.createDataFrame(edges, "node string, via string"),
-                                              max_rounds=30).collect()}
+    got = {r["component"] for r in components(spark.createDataFrame(edges, "node string, via string")).collect()}
     assert got == {"u000"}

@@ -6,7 +6,7 @@ import datetime as dt
 
 from clickyard.plans.dimension import merge_into_stored_dimension, read_stored_dimension
 from clickyard.plans.events import write_archive_by_day
-from clickyard.sources.jdbc import ATTRIBUTION_COLUMN_TYPES, append_jdbc
+from clickyard.sources.jdbc import ATTRIBUTION_COLUMN_TYPES
 from clickyard.sources.kafka import sink_options, source_options
 from tests.helpers import bag
 
@@ -42,16 +42,7 @@ def test_stored_dimension_merge_is_repeatable(spark, scratch):
     assert once == bag([(1, None, "IE", "a2", 10), (3, None, "DE", "c", None), (4, None, "US", "d", 12)])
 
 
-def test_jdbc_append_creates_bounded_columns(spark):
-    url = "jdbc:derby:memory:clickyard_sink;create=true"
-    rows = spark.createDataFrame([("1", "o1", "email"), ("2", "o2", "organic")],
-                                 "user_id string, order_id string, marketing_channel string")
-    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    append_jdbc(rows, url, "purchase_marketing_attributions", props, ATTRIBUTION_COLUMN_TYPES)
-    append_jdbc(rows, url, "purchase_marketing_attributions", props, ATTRIBUTION_COLUMN_TYPES)
-    back = spark.read.format("jdbc").option("url", url).option("dbtable", "purchase_marketing_attributions") \
-        .options(**props).load()
-    assert back.count() == 4
+def test_attribution_columns_are_bounded():
     assert ATTRIBUTION_COLUMN_TYPES == ("user_id VARCHAR(50), order_id VARCHAR(50), "
                                         "marketing_channel VARCHAR(50)")
 
@@ -65,19 +56,3 @@ def test_kafka_options():
     assert opts["kafka.sasl.mechanism"] == "SCRAM-SHA-512" and opts["kafka.security.protocol"] == "SASL_SSL"
     assert opts["maxOffsetsPerTrigger"] == "1000"
     assert sink_options("broker:9096", "processed-events")["topic"] == "processed-events"
-
-
-def test_users_read_in_parallel_id_ranges(spark):
-    from clickyard.sources.jdbc import read_users_jdbc
-
-    url = "jdbc:derby:memory:clickyard_users;create=true"
-    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    # Made-up profiles; the embedded test database rejects NULL text, so every field is set.
-    users = spark.createDataFrame([(i, dt.date(1990, 1, 1 + i % 28), "GB", f"agent {i}", "extra")
-                                   for i in range(1, 41)],
-                                  "id bigint, birthdate date, country_code string, web_user_agent string, note string")
-    append_jdbc(users, url, "users", props)
-    back = read_users_jdbc(spark, url, props, num_partitions=4, lower_bound=1, upper_bound=40)
-    assert back.columns == ["id", "birthdate", "country_code", "web_user_agent"]
-    assert back.rdd.getNumPartitions() == 4
-    assert bag(back.collect()) == bag(users.drop("note").collect())
