@@ -70,6 +70,13 @@ def settle(df: DataFrame) -> DataFrame:
 
 
 def prepare(df: DataFrame) -> DataFrame:
-    """Make this package known to the Python workers that will handle ``df``."""
-    ship_package(df.sparkSession)
+    """Get the session ready for the Python workers that will handle ``df``.
+
+    They get this package, and texts in batches of 8 MB where the session leaves
+    Spark's default of 64 MB, which with copies is much for an executor.
+    """
+    spark, setting = df.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting) == "67108864b":
+        spark.conf.set(setting, "8m")
+    ship_package(spark)
     return df
