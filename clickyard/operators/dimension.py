@@ -44,18 +44,34 @@ def last_changes(changes: DataFrame) -> DataFrame:
     return last.select("id", "c.op", *[f"c.{p}" for p in PROFILE], "c.change_id")
 
 
+def merge_stored(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Apply to each id its last change, if that is newer than the one its stored row comes from.
+
+    ``stored`` and the result have (id, profile, last_change_id, deleted).  A
+    deleted user keeps a row, marked so, that tells how new the deletion is;
+    merging an old change log again therefore changes nothing.
+    """
+    applied = stored.where("last_change_id IS NOT NULL").select("id", "last_change_id")
+    newer = last_changes(changes).join(applied, "id", "left").where(
+        F.col("last_change_id").isNull() | (F.col("change_id") > F.col("last_change_id")))
+    changed = newer.select("id", *PROFILE, F.col("change_id").alias("last_change_id"),
+                           (F.col("op") == F.lit("d")).alias("deleted"))
+    return stored.join(changed.select("id"), "id", "left_anti").unionByName(changed)
+
+
+def as_stored(users: DataFrame) -> DataFrame:
+    """A snapshot of the users in the form of a stored dimension that no change has touched."""
+    return users.select("id", *PROFILE, F.lit(None).cast("bigint").alias("last_change_id"),
+                        F.lit(False).alias("deleted"))
+
+
 def merge_changes(users: DataFrame, changes: DataFrame) -> DataFrame:
     """The dimension after applying each id's last change; last_change_id NULL where unchanged.
 
     A delete leaves no row; a create or update leaves exactly one row with
-    the change's image.  Merging the same changes again gives the same rows.
+    the change's image.
     """
-    last = last_changes(changes)
-    kept = (users.select("id", *PROFILE).join(last.select("id"), "id", "left_anti")
-            .withColumn("last_change_id", F.lit(None).cast("bigint")))
-    changed = last.where(F.col("op") != F.lit("d")).select(
-        "id", *PROFILE, F.col("change_id").alias("last_change_id"))
-    return kept.unionByName(changed)
+    return merge_stored(as_stored(users), changes).where(~F.col("deleted")).drop("deleted")
 
 
 def validity_history(users: DataFrame, changes: DataFrame) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickyard.functions.keys import numeric_user_id
-from clickyard.operators.dimension import (as_of_versions, dimension_issues, join_profile_as_of,
-                                           merge_changes, validity_history)
+from clickyard.operators.dimension import (as_of_versions, as_stored, dimension_issues, join_profile_as_of,
+                                           merge_changes, merge_stored, validity_history)
 from clickyard.operators.privacy import redact
 from clickyard.operators.records import once_per_record, parse_records
 from clickyard.plans import events
@@ -57,7 +58,7 @@ def recover_dropped_enrichments(spark: SparkSession, root: str) -> DataFrame:
 
 
 DIMENSION_SCHEMA = ("id bigint, birthdate date, country_code string, web_user_agent string, "
-                    "last_change_id bigint")
+                    "last_change_id bigint, deleted boolean")
 
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
@@ -69,12 +70,17 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(r["version"] for r in log.distinct().collect())
 
 
+def _stored_version(spark: SparkSession, path: str, version: int) -> DataFrame:
+    return (spark.read.schema(DIMENSION_SCHEMA).parquet(f"{path}/v={version}")
+            .withColumn("deleted", F.coalesce("deleted", F.lit(False))))
+
+
 def read_stored_dimension(spark: SparkSession, path: str) -> DataFrame:
-    """The latest committed version of a stored dimension."""
+    """The users in the latest committed version of a stored dimension."""
     versions = _versions(spark, path)
     if not versions:
         raise FileNotFoundError(f"no committed dimension version under {path}")
-    return spark.read.schema(DIMENSION_SCHEMA).parquet(f"{path}/v={versions[-1]}")
+    return _stored_version(spark, path, versions[-1]).where(~F.col("deleted")).drop("deleted")
 
 
 def merge_into_stored_dimension(spark: SparkSession, path: str, changes: DataFrame,
@@ -83,18 +89,19 @@ def merge_into_stored_dimension(spark: SparkSession, path: str, changes: DataFra
 
     The stored table is a folder of numbered versions; a version becomes
     visible when its number is appended to the commit log, so readers never
-    see a half written merge.  ``initial`` seeds version 0 from a snapshot.  Merging the
-    same changes again gives the same rows.  Returns the committed version.
+    see a half written merge.  ``initial`` seeds version 0 from a snapshot.  Only
+    changes newer than those already merged count, so merging a change log
+    again gives the same rows.  Returns the committed version.
     """
     versions = _versions(spark, path)
     if versions:
-        current = read_stored_dimension(spark, path).drop("last_change_id")
+        current = _stored_version(spark, path, versions[-1])
     elif initial is not None:
-        current = initial
+        current = as_stored(initial)
     else:
         raise FileNotFoundError(f"no dimension under {path} and no initial snapshot")
     version = versions[-1] + 1 if versions else 0
-    merged = merge_changes(current, changes)
+    merged = merge_stored(current, changes)
     merged.write.mode("overwrite").parquet(f"{path}/v={version}")
     spark.createDataFrame([(version,)], "version int").coalesce(1).write.mode("append").json(f"{path}/commits")
     return version
