@@ -37,13 +37,20 @@ def emails_in_fields(records: DataFrame, fields=("page", "item_url")) -> DataFra
             .where(F.col("field").isNotNull()))
 
 
+def _key_column(df: DataFrame, key: bytes | Column) -> Column:
+    """The key as the only value of a small table, since a literal would show in the printed plan."""
+    if isinstance(key, Column):
+        return key
+    return df.sparkSession.createDataFrame([(bytearray(key),)], "key binary").scalar()
+
+
 def encrypt_fields(df: DataFrame, columns, key: bytes | Column, mode: str = "GCM") -> DataFrame:
     """Replace each column with base64 of its AES encryption; NULL stays NULL.
 
     GCM draws a fresh initialisation vector per value, so equal inputs give
     different ciphertexts; decrypt with ``aes_decrypt(unbase64(c), key, 'GCM')``.
     """
-    key_col = F.lit(key) if isinstance(key, (bytes, bytearray)) else key
+    key_col = _key_column(df, key)
     return df.withColumns({
         name: F.base64(F.aes_encrypt(F.col(name).cast("binary"), key_col, F.lit(mode)))
         for name in columns})
@@ -51,7 +58,7 @@ def encrypt_fields(df: DataFrame, columns, key: bytes | Column, mode: str = "GCM
 
 def decrypt_fields(df: DataFrame, columns, key: bytes | Column, mode: str = "GCM") -> DataFrame:
     """Inverse of :func:`encrypt_fields`."""
-    key_col = F.lit(key) if isinstance(key, (bytes, bytearray)) else key
+    key_col = _key_column(df, key)
     return df.withColumns({
         name: F.aes_decrypt(F.unbase64(F.col(name)), key_col, F.lit(mode)).cast("string")
         for name in columns})

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import os
 
+from pyspark.sql import functions as F
 
 from clickyard.operators.privacy import decrypt_fields, emails_in_fields, encrypt_fields
 from clickyard.operators.records import parse_records
@@ -40,6 +41,20 @@ def test_equal_values_get_different_ciphertexts(spark):
     assert out[0] != out[1]
 
 
+def test_the_printed_plan_does_not_show_the_key(spark, capsys):
+    key = os.urandom(32)
+    df = spark.range(3).select(F.col("id").cast("string").alias("order_email"))
+    sealed = encrypt_fields(df, ["order_email"], key)
+    for run in (False, True):
+        if run:
+            sealed.collect()
+        sealed.explain("extended")
+        sealed.explain("formatted")
+    shown = capsys.readouterr().out.lower()
+    assert "aes" in shown
+    assert key.hex() not in shown.replace(" ", "") and str(list(key))[1:20] not in shown
+
+
 def test_addresses_in_urls(spark):
     # Made-up addresses for the test.
     pages = ["/account?u=ann%40example.co.uk", "/products/x", "/a/b@c", "mail: Bob.Smith+x@mail.example.org",
