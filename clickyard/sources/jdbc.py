@@ -25,9 +25,9 @@ def read_users_jdbc(spark: SparkSession, url: str, properties: dict[str, str],
 
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str],
                 column_types: str | None = None, batch_size: int = 10_000,
-                num_partitions: int | None = None) -> None:
-    """Append a batch to a table, creating it when missing."""
-    writer = (df.write.format("jdbc").mode("append").option("url", url).option("dbtable", table)
+                num_partitions: int | None = None, replace: bool = False) -> None:
+    """Append rows to a table, creating it when missing; with ``replace`` they take the place of all its rows."""
+    writer = (df.write.format("jdbc").mode("overwrite" if replace else "append").option("truncate", "true").option("url", url).option("dbtable", table)
               .option("batchsize", str(batch_size)).options(**properties))
     if column_types:
         writer = writer.option("createTableColumnTypes", column_types)

@@ -70,8 +70,8 @@ def _user_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Itera
                             "marketing_channel": now[changed]})
 
 
-def first_touch_stream(topic_stream: DataFrame) -> DataFrame:
-    """Attribution rows to upsert by (partition, offset): corrected orders plus every other record."""
+def first_touch_stream(topic_stream: DataFrame, orders_only: bool = False) -> DataFrame:
+    """Attribution rows to upsert by (partition, offset): corrected orders and, unless left out, all other records."""
     ship_package(topic_stream.sparkSession)
     recs = parse_records(topic_stream, ATTRIBUTION_FIELDS)
     is_order = is_event("event_name", ORDER_CONFIRMED)
@@ -81,6 +81,8 @@ def first_touch_stream(topic_stream: DataFrame) -> DataFrame:
         F.unix_micros("ts").alias("_t"), F.when(is_order, F.lit("order")).otherwise(F.lit("visit")).alias("_kind"))
     credited = keyed.groupBy("user_id").applyInPandasWithState(
         _user_step, ROW_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    if orders_only:
+        return credited
     others = recs.where(~is_order).select("partition", "offset", "user_id", "order_id",
                                           own_channel("channel").alias("marketing_channel"))
     return credited.unionByName(others)
