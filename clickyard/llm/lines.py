@@ -19,15 +19,19 @@ def html_lines(html: Column) -> Column:
     return F.filter(F.split(html, MARKUP), lambda line: F.trim(line) != "")
 
 
-def boilerplate(pages: DataFrame, site_col: str, lines_col: str, max_ratio: float, min_pages: int) -> DataFrame:
+def boilerplate(pages: DataFrame, site_col: str, lines_col: str, max_ratio: float, min_pages: int,
+                copies_once: bool = False) -> DataFrame:
     """(site, frequent): hashes of the lines on more than ``max_ratio`` of a site's pages.
 
     A line must be on ``min_pages`` pages at least.  With m lines on a page on
-    average, a site has at most m / max_ratio such lines.
+    average, a site has at most m / max_ratio such lines.  With ``copies_once``,
+    pages of the same lines count as one page.
     """
-    seen = pages.select(F.col(site_col).alias("site"), F.explode(F.array_distinct(_hashes(F.col(lines_col)))).alias("line"))
-    counts = seen.groupBy("site", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages)
-    totals = pages.groupBy(F.col(site_col).alias("site")).agg(F.count(F.lit(1)).alias("pages"))
+    pages = pages.select(F.col(site_col).alias("site"), F.array_distinct(_hashes(F.col(lines_col))).alias("lines"))
+    pages = pages.distinct() if copies_once else pages
+    counts = (pages.select("site", F.explode("lines").alias("line")).groupBy("site", "line")
+              .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages))
+    totals = pages.groupBy("site").agg(F.count(F.lit(1)).alias("pages"))
     return (counts.join(totals, "site").where(F.col("n") > F.col("pages") * max_ratio)
             .groupBy("site").agg(F.collect_list("line").alias("frequent")))
 
@@ -42,15 +46,22 @@ def _hash(line: Column) -> Column:
 
 
 def drop_boilerplate(pages: DataFrame, site_col: str, lines_col: str, max_ratio: float = 0.05,
-                     min_pages: int = 5) -> DataFrame:
+                     min_pages: int = 5, keep_texts: bool = False) -> DataFrame:
     """Take the boilerplate lines out of the array ``lines_col``.
 
     Pages with a null site belong to no site and keep their lines, as do pages
-    whose lines are null.
+    whose lines are null.  With ``keep_texts``, no text is lost because it was
+    copied often: copies count as one page, and a page that would be left
+    without text keeps all its lines.
     """
-    frequent = boilerplate(pages.where(F.col(site_col).isNotNull()), site_col, lines_col, max_ratio, min_pages)
-    kept = F.filter(F.col(lines_col), lambda line: ~F.coalesce(F.array_contains("__frequent", _hash(line)), F.lit(False)))
+    frequent = boilerplate(pages.where(F.col(site_col).isNotNull()), site_col, lines_col, max_ratio, min_pages, keep_texts)
+
+    def stays(line: Column) -> Column:
+        return ~F.coalesce(F.array_contains("__frequent", _hash(line)), F.lit(False))
+    untouched = F.col("__frequent").isNull()
+    if keep_texts:
+        untouched |= ~F.exists(lines_col, lambda line: F.coalesce(F.trim(line) != "", F.lit(False)) & stays(line))
     return (pages.join(frequent.select(F.col("site").alias("__site"), F.col("frequent").alias("__frequent")),
                        F.col(site_col) == F.col("__site"), "left")
-            .withColumn(lines_col, F.when(F.col("__frequent").isNull(), F.col(lines_col)).otherwise(kept))
+            .withColumn(lines_col, F.when(untouched, F.col(lines_col)).otherwise(F.filter(lines_col, stays)))
             .drop("__site", "__frequent"))

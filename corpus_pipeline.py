@@ -20,9 +20,13 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the lines that a large share of their source's documents hold."""
+    """Documents without the lines that a large share of their source's different documents hold.
+
+    Copies stay whole, so that the next stage can keep one of them.
+    """
     split = docs.withColumn("text", F.split("text", "\n"))
-    kept = lines.drop_boilerplate(split, "source", "text").withColumn("text", F.array_join("text", "\n"))
+    kept = (lines.drop_boilerplate(split, "source", "text", keep_texts=True)
+            .withColumn("text", F.array_join("text", "\n")))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
