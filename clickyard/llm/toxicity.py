@@ -1,10 +1,13 @@
-"""Toxic texts, told by how well two zstandard dictionaries compress them.
+"""Toxic texts, told by how well zstandard dictionaries compress them.
 
-One dictionary is trained on ordinary text.  The other holds the same and, in
-front, what is trained on the words that toxic texts use far more often.  Each
-window of a text is compressed with both; the bytes that the toxic dictionary
-saves tell how much of its own the window holds.  A text's score is calibrated
-on labelled texts that neither dictionary has seen.
+One pair of dictionaries is trained on whole toxic and on whole ordinary texts,
+so that rare words and phrases of ordinary words count too.  A second pair
+brings out single words: its ordinary dictionary is trained on ordinary text,
+and its toxic one holds the same and, in front, what is trained on the words
+that toxic texts use far more often.  Each window of a text is compressed with
+all of them; the bytes that a toxic dictionary saves tell how much of its own
+the window holds.  A text's score is calibrated on labelled texts that no
+dictionary has seen.
 
 The classifier is fitted on a bounded sample of labelled texts and is then
 applied to whole texts of any length, in the tasks.
@@ -26,7 +29,7 @@ from clickyard.llm.decontamination import words
 from clickyard.llm.text import LOWER, prepare, texts
 
 WINDOW, OVERLAP = 64, 12
-ORDINARY_BYTES, TOXIC_BYTES = 4000, 1200
+ORDINARY_BYTES, LEAST_TOXIC_BYTES, MOST_TEXT_BYTES = 3500, 700, 100_000
 STEM = 5
 
 
@@ -49,48 +52,66 @@ def marked_stems(toxic: list[bytes], ordinary: list[bytes]) -> set[bytes]:
             and n / len(toxic) > 10 * (in_ordinary[s] + 0.5) / len(ordinary)}
 
 
-def trained_content(samples: list[bytes], size: int) -> bytes:
+def trained_content(samples: list[bytes], size: int, piece: int = 16) -> bytes:
     """The most useful pieces of the samples, as zstandard picks them; all of them if they are few."""
     try:
-        return zstandard.train_dictionary(size, samples, k=16, d=6).as_bytes()[-(size - 500):]
+        return zstandard.train_dictionary(size + 500, samples, k=piece, d=6).as_bytes()[-size:]
     except zstandard.ZstdError:
-        return b"".join(samples)[:size - 500]
+        return b"".join(samples)[:size]
+
+
+def vocabulary_bytes(samples: list[bytes]) -> int:
+    """The length of all different words of the samples, with a space each."""
+    return sum(len(w) + 1 for w in {w for t in samples for w in words(t)})
+
+
+def text_pieces(samples: list[bytes]) -> list[bytes]:
+    return [t.translate(LOWER)[i:i + 400] for t in samples for i in range(0, len(t), 400)][:20_000]
+
+
+def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+    log = max(15, len(content).bit_length())
+    settings = zstandard.ZstdCompressionParameters.from_level(
+        3, source_size=WINDOW, dict_size=len(content), strategy=zstandard.STRATEGY_BTLAZY2, min_match=5,
+        search_log=5, hash_log=log, chain_log=log, write_content_size=False, write_checksum=False,
+        write_dict_id=False)
+    dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary.precompute_compress(compression_params=settings)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
+
+
+Compressors = list[tuple[zstandard.ZstdCompressor, zstandard.ZstdCompressor]]
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """Two dictionaries and the weights of a text's features."""
+    """Pairs of an ordinary and a toxic dictionary, and the weights of a text's features."""
 
-    ordinary: bytes
-    toxic: bytes
+    pairs: tuple[tuple[bytes, bytes], ...]
     weights: tuple[float, ...] = ()
 
-    def compressors(self) -> list[zstandard.ZstdCompressor]:
-        out = []
-        for content in (self.ordinary, self.toxic + self.ordinary):
-            settings = zstandard.ZstdCompressionParameters.from_level(
-                3, source_size=WINDOW, dict_size=len(content), strategy=zstandard.STRATEGY_BTLAZY2, min_match=5,
-                search_log=5, hash_log=15, chain_log=15, write_content_size=False, write_checksum=False,
-                write_dict_id=False)
-            dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            dictionary.precompute_compress(compression_params=settings)
-            out.append(zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings))
-        return out
+    def compressors(self) -> Compressors:
+        return [(_compressor(ordinary), _compressor(toxic)) for ordinary, toxic in self.pairs]
 
     @staticmethod
-    def features(text: bytes, compressors: list[zstandard.ZstdCompressor]) -> list[float]:
-        """1, the largest saving of a window, the three largest, all of 3 bytes or more, and the text's length."""
+    def features(text: bytes, compressors: Compressors) -> list[float]:
+        """1, the text's length, and for each pair of dictionaries what the toxic one saves.
+
+        That is the largest saving of a window, the three largest, all of 3
+        bytes or more, and all savings.
+        """
         text = text.translate(LOWER)
-        plain, toxic = (c.compress for c in compressors)
-        saved = []
-        for start in range(0, max(1, len(text) - OVERLAP), WINDOW - OVERLAP):
-            window = text[start:start + WINDOW]
-            saved.append(len(plain(window)) - len(toxic(window)))
-        largest = sorted(saved)[-3:]
-        large = sum(s for s in saved if s >= 3)
-        return [1.0, largest[-1], sum(largest), np.log1p(large), large / len(saved), np.log1p(len(text))]
-
-    def score(self, text: bytes, compressors: list[zstandard.ZstdCompressor]) -> float:
+        windows = [text[i:i + WINDOW] for i in range(0, max(1, len(text) - OVERLAP), WINDOW - OVERLAP)]
+        found = [1.0, np.log1p(len(text))]
+        for plain, toxic in compressors:
+            saved = [len(plain.compress(w)) - len(toxic.compress(w)) for w in windows]
+            largest = sorted(saved)[-3:]
+            large, total = sum(s for s in saved if s >= 3), sum(saved)
+            found += [largest[-1], sum(largest), np.log1p(large), large / len(saved), total / len(saved),
+                      total / len(saved) ** 0.5]
+        return found
+
+    def score(self, text: bytes, compressors: Compressors) -> float:
         """The probability that the text is toxic."""
         odds = float(np.dot(self.weights, self.features(text, compressors)))
         return float(1 / (1 + np.exp(-np.clip(odds, -500, 500))))
@@ -128,17 +149,22 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
         sample[label] = sorted(set(texts(found["text"].combine_chunks()))) if found.num_rows else []
         sample[label].sort(key=zlib.crc32)
     if min(map(len, sample.values())) < 2:
-        return Classifier(b" " * 16, b" " * 16, (-1000.0, 0, 0, 0, 0, 0))
+        return Classifier((), (-1000.0, 0))
     common = {w for t in sample[0][::2] for w in words(t)}
     toxic, ordinary = distinct_texts(sample[1][::2], common), sample[0][::2]
     marked = marked_stems(toxic, ordinary)
     own = [b" " + b" ".join(w for w in words(t) if w[:STEM] in marked) + b" " for t in toxic]
-    pieces = [t.translate(LOWER)[i:i + 400] for t in ordinary for i in range(0, len(t), 400)][:20_000]
-    found = Classifier(trained_content(pieces, ORDINARY_BYTES), trained_content([t for t in own if len(t) >= 8], TOXIC_BYTES))
+    own = [t for t in own if len(t) >= 8]
+    pieces, toxic_pieces = text_pieces(ordinary), text_pieces(toxic)
+    base = trained_content(pieces, ORDINARY_BYTES)
+    size = min(MOST_TEXT_BYTES, max(ORDINARY_BYTES, vocabulary_bytes(toxic)))
+    found = Classifier((
+        (base, trained_content(own, max(LEAST_TOXIC_BYTES, vocabulary_bytes(own))) + base),
+        (trained_content(pieces[:len(toxic_pieces)], size, 32), trained_content(toxic_pieces, size, 32))))
     compressors = found.compressors()
     calibration = [(Classifier.features(t, compressors), label) for label in (0, 1) for t in sample[label][1::2]]
     weights = _logistic(np.array([f for f, _ in calibration]), np.array([label for _, label in calibration]))
-    return Classifier(found.ordinary, found.toxic, tuple(map(float, weights)))
+    return Classifier(found.pairs, tuple(map(float, weights)))
 
 
 def toxicity(docs: DataFrame, classifier: Classifier, text_col: str = "text") -> Column:

@@ -33,6 +33,25 @@ def test_toxicity_of_unseen_texts(spark):
     assert sum((s >= 0.5) == (label == 1) for label, s in scores) > 0.95 * len(scores)
 
 
+def test_toxic_phrases_of_ordinary_words(spark):
+    rng = random.Random(7)
+    # Made-up words; invented phrases of the same words stand for toxic ones.
+    words = ["".join(rng.choices(["ka", "lo", "mi", "ter", "sun", "per", "do", "re"], k=rng.randint(1, 4))) for _ in range(900)]
+    phrases = [" ".join(rng.choices(words, k=5)) for _ in range(40)]
+
+    def text(toxic: bool) -> str:
+        said = rng.choices(words, k=rng.randint(20, 80))
+        for _ in range(4 * toxic):
+            said.insert(rng.randrange(len(said)), rng.choice(phrases))
+        return " ".join(said)
+    kind = "doc_id long, text string, toxic int"
+    labelled = spark.createDataFrame([(i, text(i % 4 == 0), int(i % 4 == 0)) for i in range(2400)], kind)
+    unseen = spark.createDataFrame([(i, text(i % 2 == 0), int(i % 2 == 0)) for i in range(400)], kind)
+    score = toxicity.toxicity(unseen, toxicity.fit(labelled, labelled))
+    found = [(r.toxic, r.s >= 0.5) for r in unseen.select("toxic", score.alias("s")).collect()]
+    assert found.count((1, True)) > 0.7 * 200 and found.count((0, True)) < 0.1 * 200
+
+
 def test_no_labels_no_toxicity(spark):
     docs = spark.createDataFrame([(1, "a b", None)], "doc_id long, text string, toxic int")
     assert docs.select(toxicity.toxicity(docs, toxicity.fit(docs, docs))).first()[0] < 1e-9
