@@ -51,12 +51,9 @@ def bounds(a: tuple, b: tuple) -> tuple[np.ndarray, np.ndarray]:
 
 
 def usable(vectors: DataFrame, vector_col: str) -> DataFrame:
-    """Vectors that are not null or zero, hold only finite numbers and have the usual number of dimensions."""
+    """Vectors that are not null or zero and hold only finite numbers."""
     finite = F.forall(vector_col, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    good = vectors.where(finite & F.exists(vector_col, lambda x: x != 0))
-    usual = good.groupBy(F.size(vector_col).alias("size")).agg(F.count(F.lit(1)).alias("n")).orderBy(
-        F.desc("n"), "size").first()
-    return good.where(F.size(vector_col) == (usual["size"] if usual else 0))
+    return vectors.where(finite & F.exists(vector_col, lambda x: x != 0))
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray, rows: int) -> np.ndarray:
@@ -69,7 +66,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "
     """(query_id, rank, id, score): the k vectors of smallest Euclidean distance to each query.
 
     A vector with the query's own id isn't its neighbour.  Ties go to the smaller
-    id.  Vectors that are null, zero or not finite take no part.  Repeated ids
+    id.  Vectors that are null, zero or not finite take no part.  Vectors
+    with different numbers of dimensions are never neighbours.  Repeated ids
     keep one vector for queries; as neighbours they count once, at their nearest.
     """
     prepare(vectors)
@@ -78,13 +76,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "
                      .where("id IS NOT NULL"), "v")
     queries = settle(usable(queries.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("v"))
                             .where("id IS NOT NULL"), "v").groupBy("id").agg(F.min("v").alias("v")))
-    blocks = max(1, -(-queries.count() // block_queries))
     heaps = None
-    for block in range(blocks):
-        part = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toArrow()
-        shared = spark.sparkContext.broadcast((np.asarray(part["id"]), _matrix(part["v"], part.num_rows)))
-        own = vectors.mapInArrow(_search(shared, k), "query_id long, id long, score double")
-        heaps = own if heaps is None else heaps.unionByName(own)
+    for size, n in queries.groupBy(F.size("v")).count().collect() or [(0, 1)]:
+        same_size, blocks = F.size("v") == size, -(-n // block_queries)
+        for block in range(blocks):
+            part = queries.where(same_size & (F.pmod(F.xxhash64("id"), F.lit(blocks)) == block)).toArrow()
+            shared = spark.sparkContext.broadcast((np.asarray(part["id"]), _matrix(part["v"], part.num_rows)))
+            own = vectors.where(same_size).mapInArrow(_search(shared, k), "query_id long, id long, score double")
+            heaps = own if heaps is None else heaps.unionByName(own)
     order = Window.partitionBy("query_id").orderBy("score", "id")
     return (heaps.groupBy("query_id", "id").agg(F.min("score").alias("score"))
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

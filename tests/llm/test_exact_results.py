@@ -192,6 +192,14 @@ def test_neighbours_equal_all_distances(spark):
         assert np.allclose([s for _, s in got], [x for x, _ in best], rtol=1e-12)
 
 
+def test_neighbours_have_the_same_number_of_dimensions(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(6)] + [(10 + i, [float(i), 1.0, 2.0]) for i in range(3)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = neighbours.nearest(frame, frame.where("vec_id IN (0, 10)"), 2).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in found) == [
+        (0, 1, 1, 1.0), (0, 2, 2, 2.0), (10, 1, 11, 1.0), (10, 2, 12, 2.0)]
+
+
 def test_lattice_sums_over_all_segmentations():
     pieces = {b"a": -1.0, b"b": -1.5, b"ab": -0.7, b"ba": -2.0, b"aba": -2.5}
 
