@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickyard.llm import (bpe, chat, decontamination, lines, neighbours, passages, sharding, simhash, subword_lm,
-                           toxicity)
+from clickyard.llm import (bpe, chat, decontamination, language, lines, neighbours, passages, runs, sharding, simhash,
+                           subword_lm, toxicity, whitening)
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -109,3 +109,42 @@ def score_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     scored = subword_lm.log_likelihood(docs, fold("doc_id") != 1, tokenizer_json(spark))
     return scored.select("doc_id", (fold("doc_id") == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by profiles learned outside the held-out fifth."""
+    docs = read(spark, folder, "documents").select("doc_id", "text", "lang")
+    profiles = language.learn_profiles(docs.where(fold("doc_id") != 0))
+    found = docs.select("doc_id", language.language(F.col("text"), profiles).alias("found"))
+    return found.select("doc_id", (fold("doc_id") == 0).alias("held_out"), F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def grid_vector(embedding: Column) -> Column:
+    """A vector's entries as whole 64ths above -1,000,000; null if one is missing, not finite or beyond 2^52."""
+    steps = F.transform(embedding, lambda c: F.lit(64.0) * c.cast("double"))
+    usable = F.forall(steps, lambda c: F.coalesce(F.abs(c) < F.lit(2.0 ** 52), F.lit(False)))
+    return F.when(usable, F.transform(steps, lambda c: F.floor(c) + F.lit(1_000_000)))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to sixteen whitened components of every embedding, one row for each."""
+    vectors = read(spark, folder, "embeddings").select("vec_id", grid_vector(F.col("embedding")).alias("grid")).where("grid IS NOT NULL")
+    rows, learned = whitening.whiten(vectors, "vec_id", "grid")
+    n, explained, error, deviation = ((learned.rows, learned.explained.tolist(), learned.identity_error, learned.deviation(F.col("vector")))
+                                      if learned else (0, [], 0.0, F.lit(None).cast("long")))
+    return (rows.select(F.col("id").alias("vec_id"), deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(F.lit(explained).cast("array<double>"), F.col("place")).alias("explained"), F.lit(error).alias("identity_error")))
+
+
+def report_runs(docs: DataFrame) -> DataFrame:
+    """Each document's periodic runs: their number, the most repetitive one, and digests of all and of the collapsed text."""
+    found = docs.select("doc_id", runs.collapse_runs(F.col("text")).alias("found")).select("doc_id", "found.runs", "found.text")
+    # Lengths over periods are compared as whole numbers; runs come by start, then period, so the first of equals wins.
+    most = F.reduce("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(
+        run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.floor(F.lit(1000) * F.col("most.length") / F.col("most.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256")))
