@@ -17,8 +17,8 @@ from clickyard.schemas import ADD_TO_CART, EVENT_FIELDS
 RECORD_KEY = ("partition", "offset")
 
 
-def parse_records(topic: DataFrame, fields=EVENT_FIELDS, topic_name: str | None = "events") -> DataFrame:
-    """Decode and parse every message: (partition, offset, ts, *fields).
+def parse_records(topic: DataFrame, fields=EVENT_FIELDS, topic_name: str | None = "events", keep=()) -> DataFrame:
+    """Decode and parse every message: (partition, offset, ts, *keep, *fields).
 
     The payload is read with one fixed schema.  Unreadable payloads keep
     their row with NULL fields.  Copies are not removed here; callers apply
@@ -28,7 +28,7 @@ def parse_records(topic: DataFrame, fields=EVENT_FIELDS, topic_name: str | None
     if topic_name is not None:
         topic = topic.where(F.col("topic") == topic_name)
     event = parse_event(payload_text("value"), fields).alias("event")
-    return topic.select("partition", "offset", F.col("timestamp").alias("ts"),
+    return topic.select("partition", "offset", F.col("timestamp").alias("ts"), *keep,
                         *[event[name].alias(name) for name in fields])
 
 

@@ -42,6 +42,9 @@ ENRICHED_FIELDS = ("user_id", "birthdate", "country_code", "web_user_agent",
 TOPIC_SCHEMA = ("key binary, value binary, topic string, partition int, offset bigint, "
                 "timestamp timestamp, timestampType int")
 
+# The same with the time at which the broker appended the message.
+ARRIVED_TOPIC_SCHEMA = TOPIC_SCHEMA + ", arrived_at timestamp"
+
 USERS_SCHEMA = ("id bigint, birthdate date, country_code string, web_user_agent string, "
                 "created_at timestamp")
 

@@ -11,14 +11,17 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clickyard.session import ship_package
 from clickyard.functions.timecols import utc_minute
 from clickyard.operators.records import parse_records
+from clickyard.streaming.sinks import BatchFolderSink
 
 STATE_SCHEMA = "part array<int>, off array<bigint>, users array<string>"
 COUNT_SCHEMA = "minute timestamp, event_name string, events bigint, users bigint"
+FINAL_SCHEMA = COUNT_SCHEMA + ", partition int, offset bigint, arrived_at timestamp"
 
 
 def _minute_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -45,3 +48,69 @@ def event_counts_stream(topic_stream: DataFrame) -> DataFrame:
     rows = recs.select(utc_minute("ts").alias("minute"), "event_name", "partition", "offset", "user_id")
     return rows.groupBy("minute", "event_name").applyInPandasWithState(
         _minute_step, COUNT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+
+
+def _final_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Collect one part of a minute's records; count and forget them when the minute is final."""
+    minute, event_name, _ = key
+    part, off, users = state.getOption or ((), (), ())
+    if state.hasTimedOut:
+        state.remove()
+        yield pd.DataFrame({"minute": [minute], "event_name": [event_name], "events": [len(off)], "users": [len(users)],
+                            "partition": [None], "offset": [None], "arrived_at": [None]})
+        return
+    new = pd.concat(list(batches), ignore_index=True)
+    seen = sorted({*zip(part, off), *zip(new["partition"].tolist(), new["offset"].tolist())})
+    people = sorted({*users, *new["user_id"].dropna()})
+    state.update(([p for p, _ in seen], [o for _, o in seen], people))
+    state.setTimeoutTimestamp(max(int(new["_final_ms"].iloc[0]), state.getCurrentWatermarkMs() + 1))
+
+
+def final_counts_stream(topic_stream: DataFrame, allowed_lateness_seconds: int = 3600, user_parts: int = 16,
+                        disorder_seconds: int = 60) -> DataFrame:
+    """Counts of minutes that became final, and the records that came too late for theirs.
+
+    ``topic_stream`` has Kafka's record columns and ``arrived_at``, and comes in order
+    of arrival, off by less than ``disorder_seconds``.  A minute is final ``allowed_lateness_seconds`` after its end by
+    arrival time, whatever the messages' own times are; its state is then dropped.
+    A record without ``arrived_at`` is on time.  A row without a partition is no
+    record; it tells that the topic has been read up to its ``arrived_at``.
+
+    A minute's records are kept in ``user_parts`` parts by user, so that a busy
+    minute takes several tasks; :class:`FinalCountsSink` adds the parts up.
+    """
+    ship_package(topic_stream.sparkSession)
+    recs = parse_records(topic_stream, ("user_id", "event_name"), keep=["arrived_at"])
+    minute = utc_minute("ts")
+    final = minute + F.make_dt_interval(secs=F.lit(60 + allowed_lateness_seconds))
+    recs = recs.withColumns({"minute": minute, "_final_ms": F.unix_millis(final)})
+    on_time = F.coalesce(F.unix_micros("arrived_at") <= F.col("_final_ms") * 1000, F.lit(True))
+    # The filter names the arrival so that Spark applies it after the clock has seen every row.
+    clocked = recs.withWatermark("arrived_at", f"{disorder_seconds} seconds").where(
+        F.col("partition").isNotNull() | F.col("arrived_at").isNull())
+    part = F.pmod(F.xxhash64(F.coalesce("user_id", F.col("offset").cast("string"))), F.lit(user_parts))
+    counted = (clocked.where(on_time).select("minute", "event_name", part.alias("_part"), "partition", "offset", "user_id", "_final_ms", "arrived_at")
+               .groupBy("minute", "event_name", "_part")
+               .applyInPandasWithState(_final_step, FINAL_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout))
+    late = recs.where(F.col("partition").isNotNull() & ~on_time).select(
+        "minute", "event_name", F.lit(None).cast("bigint").alias("events"), F.lit(None).cast("bigint").alias("users"),
+        "partition", "offset", "arrived_at")
+    return counted.unionByName(late)
+
+
+class FinalCountsSink:
+    """``foreachBatch`` callback writing final minutes to ``path`` and too late records to ``<path>_late``."""
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            counts = batch.where("events IS NOT NULL").groupBy("minute", "event_name").agg(
+                F.sum("events").alias("events"), F.sum("users").alias("users"))
+            BatchFolderSink(self.path)(counts, batch_id)
+            BatchFolderSink(self.path + "_late", ["partition", "offset"])(
+                batch.where("events IS NULL").select("partition", "offset", "minute", "event_name", "arrived_at"), batch_id)
+        finally:
+            batch.unpersist()

@@ -1,88 +1,98 @@
 """First-touch attribution as a stream, corrected by upserts.
 
-Only visits and orders reach state; every other record's attribution row
-is its own channel and goes straight to the sink.  State per user holds the
-first touch (never expired) and the user's orders with the channel last
-written for each.  When an earlier visit arrives late, the first touch is
-replaced and every order whose credit changes is written again, so the
-target table keyed by (partition, offset) ends equal to the batch result.
+Spark's streaming aggregation keeps one value for each user, the first visit so
+far; it never expires and does not grow with the user's visits or orders.  Each
+micro-batch tells the first visit of every user who visited or ordered in it.
+
+New orders are credited from that.  When an earlier visit arrives late, the
+user's stored orders from that visit on are credited again.  Only orders as late
+as the earliest new first visit are read for it, so a batch without late visits
+reads hardly any.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from clickyard.session import ship_package
 from clickyard.functions.keys import is_event, own_channel
 from clickyard.operators.records import parse_records
-from clickyard.schemas import ATTRIBUTION_FIELDS, ORDER_CONFIRMED, ORGANIC, VISIT
+from clickyard.operators.topic_health import fits_width, oversize_values
+from clickyard.schemas import ATTRIBUTION_COLUMN_WIDTH, ATTRIBUTION_FIELDS, ORDER_CONFIRMED, ORGANIC, VISIT
+from clickyard.streaming.sinks import BatchFolderSink
 
-STATE_SCHEMA = ("ft_t bigint, ft_part int, ft_off bigint, ft_channel string, "
-                "o_t array<bigint>, o_part array<int>, o_off array<bigint>, o_id array<string>, "
-                "o_credit array<string>")
 ROW_SCHEMA = "partition int, offset bigint, user_id string, order_id string, marketing_channel string"
+#: Result rows as stored: orders keep the time by which a later batch finds them.
+STORED_SCHEMA = ROW_SCHEMA + ", order_ts timestamp"
+TABLE_COLUMNS = ("user_id", "order_id", "marketing_channel")
+KEY = ("partition", "offset")
+
 
+def first_touch_stream(topic_stream: DataFrame, orders_only: bool = False) -> DataFrame:
+    """What :class:`AttributionSink` needs of each micro-batch, to be run in update mode.
 
-def _user_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (user_id,) = key
-    new = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        ft_t, ft_part, ft_off, ft_channel, o_t, o_part, o_off, o_id, o_credit = state.get
-        ft = None if ft_t is None else (ft_t, ft_part, ft_off, ft_channel)
-        orders = pd.DataFrame({"t": list(o_t), "part": list(o_part), "off": list(o_off), "order_id": list(o_id),
-                               "credit": list(o_credit)})
-    else:
-        ft, orders = None, pd.DataFrame({"t": [], "part": [], "off": [], "order_id": [], "credit": []})
-    visits = new[new["_kind"] == "visit"]
-    if len(visits):
-        v = visits.sort_values(["_t", "partition", "offset"]).iloc[0]
-        cand = (int(v["_t"]), int(v["partition"]), int(v["offset"]), v["channel"])
-        if ft is None or cand[:3] < ft[:3]:
-            ft = cand
-    fresh = new[new["_kind"] == "order"]
-    fresh = pd.DataFrame({"t": fresh["_t"], "part": fresh["partition"], "off": fresh["offset"],
-                          "order_id": fresh["order_id"], "credit": None})
-    orders = (pd.concat([orders, fresh], ignore_index=True)
-              .drop_duplicates(["part", "off"], keep="first").reset_index(drop=True))
-
-    if ft is None or not len(orders):
-        now = pd.Series([ORGANIC] * len(orders), index=orders.index, dtype=object)
-    else:
-        t, part, off = (orders[c].astype("int64") for c in ("t", "part", "off"))
-        earlier = (ft[0] < t) | ((ft[0] == t) & ((ft[1] < part) | ((ft[1] == part) & (ft[2] < off))))
-        now = pd.Series(np.where(earlier, ft[3], ORGANIC), index=orders.index, dtype=object)
-    changed = orders["credit"].isna() | (orders["credit"] != now)
-    out = orders[changed]
-    orders["credit"] = now
-    state.update((None if ft is None else ft[0], None if ft is None else ft[1], None if ft is None else ft[2],
-                  None if ft is None else ft[3],
-                  orders["t"].astype("int64").tolist(), orders["part"].astype("int32").tolist(),
-                  orders["off"].astype("int64").tolist(), orders["order_id"].tolist(), orders["credit"].tolist()))
-    if len(out):
-        yield pd.DataFrame({"partition": out["part"].astype("int32"), "offset": out["off"].astype("int64"),
-                            "user_id": user_id, "order_id": out["order_id"],
-                            "marketing_channel": now[changed]})
+    Rows of ``kind`` 'touch' hold a user's first visit so far (``ts``,
+    ``partition``, ``offset``, ``channel``; all NULL without a visit) and whether
+    it is ``new``; 'order' and, unless left out, 'other' rows are records.
+    """
+    recs = parse_records(topic_stream, ATTRIBUTION_FIELDS).withColumns(
+        {"channel": own_channel("channel"), "seen": F.current_timestamp()})
+    is_order, is_visit = is_event("event_name", ORDER_CONFIRMED), is_event("event_name", VISIT)
+    # The clock is the same for a whole micro-batch, also when it runs again.  It comes last, so
+    # a visit that lands again keeps the time at which it was first seen.
+    visit = F.when(is_visit, F.struct("ts", "partition", "offset", "channel", "seen"))
+    touches = recs.where(is_order | is_visit).groupBy("user_id").agg(F.min(visit).alias("v")).select(
+        F.lit("touch").alias("kind"), "v.partition", "v.offset", "v.ts", "user_id", F.lit(None).cast("string").alias("order_id"),
+        "v.channel", F.coalesce(F.col("v.seen") == F.current_timestamp(), F.lit(False)).alias("new"))
+    records = recs.where(is_order) if orders_only else recs
+    return touches.unionByName(records.select(
+        F.when(is_order, F.lit("order")).otherwise(F.lit("other")).alias("kind"), "partition", "offset", "ts", "user_id",
+        "order_id", "channel", F.lit(False).alias("new")))
 
 
-def first_touch_stream(topic_stream: DataFrame, orders_only: bool = False) -> DataFrame:
-    """Attribution rows to upsert by (partition, offset): corrected orders and, unless left out, all other records."""
-    ship_package(topic_stream.sparkSession)
-    recs = parse_records(topic_stream, ATTRIBUTION_FIELDS)
-    is_order = is_event("event_name", ORDER_CONFIRMED)
-    is_visit = is_event("event_name", VISIT)
-    keyed = recs.where(is_order | is_visit).select(
-        "partition", "offset", "user_id", "order_id", own_channel("channel").alias("channel"),
-        F.unix_micros("ts").alias("_t"), F.when(is_order, F.lit("order")).otherwise(F.lit("visit")).alias("_kind"))
-    credited = keyed.groupBy("user_id").applyInPandasWithState(
-        _user_step, ROW_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    if orders_only:
-        return credited
-    others = recs.where(~is_order).select("partition", "offset", "user_id", "order_id",
-                                          own_channel("channel").alias("marketing_channel"))
-    return credited.unionByName(others)
+def credit(orders: DataFrame, touches: DataFrame, how: str) -> DataFrame:
+    """Orders with the channel of their user's first visit, or 'organic' if that is not earlier; NULL is one user."""
+    first = touches.select(F.col("user_id").alias("_user"), F.struct("ts", *KEY).alias("_at"), F.col("channel").alias("_channel"))
+    earlier = F.col("_at") < F.struct("ts", *KEY)
+    credited = orders.join(first, F.col("user_id").eqNullSafe(F.col("_user")), how)
+    return credited.select(*KEY, "user_id", "order_id", F.when(earlier & F.col("_channel").isNotNull(), F.col("_channel"))
+                           .otherwise(F.lit(ORGANIC)).alias("marketing_channel"), F.col("ts").alias("order_ts"))
+
+
+class AttributionSink:
+    """``foreachBatch`` callback keeping the attribution rows below ``path``, keyed by (partition, offset).
+
+    With ``table``, it also keeps the purchase attribution table in that folder:
+    the rows whose three text columns fit its width.  A row that no longer fits
+    leaves the table; ``<table>_oversize`` lists the values that are too long.
+    """
+
+    def __init__(self, path: str, table: str | None = None, width: int = ATTRIBUTION_COLUMN_WIDTH):
+        self.path, self.table, self.width = path.rstrip("/"), table and table.rstrip("/"), width
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            touches = batch.where("kind = 'touch'")
+            rows = credit(batch.where("kind = 'order'"), touches, "left").unionByName(
+                batch.where("kind = 'other'").select(*KEY, "user_id", "order_id", F.col("channel").alias("marketing_channel"),
+                                                     F.lit(None).cast("timestamp").alias("order_ts")))
+            since = touches.where("new").agg(F.min("ts")).first()[0]
+            if batch_id and since is not None:
+                stored = (batch.sparkSession.read.schema(STORED_SCHEMA + ", batch bigint").parquet(self.path)
+                          .where((F.col("batch") < batch_id) & (F.col("order_ts") >= F.lit(since)))
+                          .select(*KEY, "user_id", "order_id", F.col("order_ts").alias("ts")).distinct())
+                rows = rows.unionByName(credit(stored, touches.where("new"), "inner"))
+            BatchFolderSink(self.path, KEY)(rows, batch_id)
+            if self.table:
+                self.update_table(batch.sparkSession.read.schema(ROW_SCHEMA).parquet(f"{self.path}/batch={batch_id}"), batch_id)
+        finally:
+            batch.unpersist()
+
+    def update_table(self, rows: DataFrame, batch_id: int) -> None:
+        """Write the changed rows; one that doesn't fit is written without its values and so replaces its older version."""
+        fitting = fits_width(rows, TABLE_COLUMNS, self.width).withColumn("fits", F.lit(True))
+        others = rows.join(fitting.select(*KEY), list(KEY), "left_anti")
+        removed = others.select(*KEY, *[F.lit(None).cast("string").alias(c) for c in TABLE_COLUMNS], F.lit(False).alias("fits"))
+        BatchFolderSink(self.table)(fitting.unionByName(removed), batch_id)
+        BatchFolderSink(self.table + "_oversize")(oversize_values(others, TABLE_COLUMNS, self.width), batch_id)
