@@ -21,7 +21,6 @@ from clickyard.streaming.sinks import BatchFolderSink
 
 STATE_SCHEMA = "part array<int>, off array<bigint>, users array<string>"
 COUNT_SCHEMA = "minute timestamp, event_name string, events bigint, users bigint"
-FINAL_SCHEMA = COUNT_SCHEMA + ", partition int, offset bigint, arrived_at timestamp"
 
 
 def _minute_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -56,8 +55,7 @@ def _final_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iter
     part, off, users = state.getOption or ((), (), ())
     if state.hasTimedOut:
         state.remove()
-        yield pd.DataFrame({"minute": [minute], "event_name": [event_name], "events": [len(off)], "users": [len(users)],
-                            "partition": [None], "offset": [None], "arrived_at": [None]})
+        yield pd.DataFrame({"minute": [minute], "event_name": [event_name], "events": [len(off)], "users": [len(users)]})
         return
     new = pd.concat(list(batches), ignore_index=True)
     seen = sorted({*zip(part, off), *zip(new["partition"].tolist(), new["offset"].tolist())})
@@ -66,7 +64,7 @@ def _final_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iter
     state.setTimeoutTimestamp(max(int(new["_final_ms"].iloc[0]), state.getCurrentWatermarkMs() + 1))
 
 
-def final_counts_stream(topic_stream: DataFrame, allowed_lateness_seconds: int = 3600, user_parts: int = 16,
+def final_counts_stream(topic_stream: DataFrame, allowed_lateness_seconds: int = 3600, user_parts: int = 4,
                         disorder_seconds: int = 60) -> DataFrame:
     """Counts of minutes that became final, and the records that came too late for theirs.
 
@@ -91,11 +89,10 @@ def final_counts_stream(topic_stream: DataFrame, allowed_lateness_seconds: int =
     part = F.pmod(F.xxhash64(F.coalesce("user_id", F.col("offset").cast("string"))), F.lit(user_parts))
     counted = (clocked.where(on_time).select("minute", "event_name", part.alias("_part"), "partition", "offset", "user_id", "_final_ms", "arrived_at")
                .groupBy("minute", "event_name", "_part")
-               .applyInPandasWithState(_final_step, FINAL_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout))
+               .applyInPandasWithState(_final_step, COUNT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout))
     late = recs.where(F.col("partition").isNotNull() & ~on_time).select(
-        "minute", "event_name", F.lit(None).cast("bigint").alias("events"), F.lit(None).cast("bigint").alias("users"),
-        "partition", "offset", "arrived_at")
-    return counted.unionByName(late)
+        "minute", "event_name", "partition", "offset", "arrived_at")
+    return counted.unionByName(late, allowMissingColumns=True)
 
 
 class FinalCountsSink:
