@@ -12,7 +12,7 @@ orders needs no join of records to users: see :func:`attribute`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickyard.functions.keys import is_event, own_channel
@@ -88,3 +88,54 @@ def attribute(records: DataFrame, orders_only: bool = False, bucket_seconds: flo
         touch.getField("partition").alias("touch_partition"), touch.getField("offset").alias("touch_offset"),
         touch.getField("ts").alias("touch_ts"))
     return out.where(is_order) if orders_only else out
+
+
+def touch_credits(records: DataFrame, bucket_seconds: float = 3600) -> DataFrame:
+    """Orders each channel earns when the first, the last or all visits before an order get the credit.
+
+    Output: (marketing_channel, first_touch, last_touch, shared).  No order is paired
+    with its visits: an order with n earlier visits gives each of them 1 / n, so a
+    visit earns the sum of 1 / n over its user's later orders.  Both numbers are
+    running sums, taken inside (user, time bucket) groups and carried over from
+    bucket to bucket in a small table, so one user's records spread over tasks.
+    An order without an earlier visit counts for 'organic'; NULL is one user.
+    """
+    is_visit = is_event("event_name", VISIT)
+    bucket = int(round(bucket_seconds * MICROS_PER_SECOND))
+    key = ["_uk", "_un", "_b"]
+    rows = (records.where(is_visit | is_event("event_name", ORDER_CONFIRMED))
+            .select(F.coalesce("user_id", F.lit("")).alias("_uk"), F.col("user_id").isNull().alias("_un"),
+                    F.floor(micros("ts") / F.lit(bucket)).alias("_b"), "ts", "partition", "offset",
+                    F.when(is_visit, own_channel("channel")).alias("channel"))
+            .repartition(*key).distinct())
+    here = Window.partitionBy(*key).orderBy("ts", "partition", "offset")
+    past, whole = here.rowsBetween(Window.unboundedPreceding, -1), here.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def touches(window, prefix: str) -> dict:
+        return {prefix + "n": F.count("channel").over(window), prefix + "first": F.first("channel", True).over(window),
+                prefix + "last": F.last("channel", True).over(window)}
+    rows = rows.withColumns({**touches(past, ""), **touches(whole, "_all_")})
+    earlier = Window.partitionBy("_uk", "_un").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.select(*key, "_all_n", "_all_first", "_all_last").distinct().select(
+        *key, F.coalesce(F.sum("_all_n").over(earlier), F.lit(0)).alias("_n"), F.first("_all_first", True).over(earlier).alias("_first"),
+        F.last("_all_last", True).over(earlier).alias("_last"))
+    is_order, n = F.col("channel").isNull(), F.col("_n") + F.col("n")
+    rows = rows.join(before, key).select(*key, "ts", "partition", "offset", "channel", F.coalesce("_first", "first", F.lit(ORGANIC)).alias("first"),
+                                         F.coalesce("last", "_last", F.lit(ORGANIC)).alias("last"), F.when(is_order & (n > 0), F.lit(1.0) / n).alias("share"))
+    later_here = here.rowsBetween(1, Window.unboundedFollowing)
+    rows = rows.withColumn("earned", F.coalesce(F.sum("share").over(later_here), F.lit(0.0)))
+
+    def entry(channel: str, first: int = 0, last: int = 0, visits: int = 0, given=0.0, earned=0.0) -> Column:
+        values = {"first_touch": first, "last_touch": last, "visits": visits, "given": given, "earned": earned}
+        return F.struct(F.col(channel).alias("marketing_channel"), *[F.lit(v).alias(name) for name, v in values.items()])
+    # An order counts for two channels and gives its share away; without a visit it keeps all of it.
+    given = F.coalesce("share", F.lit(0.0))
+    entries = F.when(is_order, F.array(entry("first", first=1, given=given, earned=F.when(F.col("share").isNull(), F.lit(1.0)).otherwise(F.lit(0.0))),
+                                       entry("last", last=1))).otherwise(F.array(entry("channel", visits=1, earned=F.col("earned"))))
+    sums = ("first_touch", "last_touch", "visits", "given", "earned")
+    by_bucket = (rows.select(*key, F.explode(entries).alias("e")).select(*key, "e.*")
+                 .groupBy(*key, "marketing_channel").agg(*[F.sum(c).alias(c) for c in sums]))
+    later = Window.partitionBy("_uk", "_un").orderBy("_b").rangeBetween(1, Window.unboundedFollowing)
+    shared = F.col("earned") + F.col("visits") * F.coalesce(F.sum("given").over(later), F.lit(0.0))
+    return (by_bucket.withColumn("shared", shared).groupBy("marketing_channel")
+            .agg(*[F.sum(c).alias(c) for c in ("first_touch", "last_touch", "shared")]).where("first_touch > 0 OR shared > 0"))

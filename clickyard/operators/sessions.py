@@ -40,24 +40,13 @@ def gap_sessions(rows: DataFrame, keys, gap_seconds: float, sums=None, maxes=Non
               .repartition(*keys, "_b"))
     if dedupe:
         staged = staged.dropDuplicates([*keys, "_b", *order_cols])
-    ordered = Window.partitionBy(*keys, "_b").orderBy("_t", *order_cols)
-    prev_t = F.lag("_t").over(ordered)
-    starts = F.when(prev_t.isNull() | (t - prev_t > gap), 1).otherwise(0)
-    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    pieces = (staged.withColumn("_start", starts)
-              .withColumn("_piece", F.sum("_start").over(upto))
+    pieces = (_in_pieces(staged, keys, gap, order_cols)
               .groupBy(*keys, "_b", "_piece")
               .agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.count(F.lit(1)).alias("n_rows"),
                    *[F.sum(f"_s_{n}").alias(f"_s_{n}") for n in sums],
                    *[F.max(f"_m_{n}").alias(f"_m_{n}") for n in maxes]))
 
-    by_key = Window.partitionBy(*keys).orderBy("_first", "_b", "_piece")
-    prev_last = F.lag("_last").over(by_key)
-    new_session = F.when(prev_last.isNull() | (F.col("_first") - prev_last > gap), 1).otherwise(0)
-    numbered = (pieces.withColumn("_new", new_session)
-                .withColumn("_session", F.sum("_new").over(by_key.rowsBetween(Window.unboundedPreceding,
-                                                                              Window.currentRow))))
-    out = numbered.groupBy(*keys, "_session").agg(
+    out = _numbered(pieces, keys, gap).groupBy(*keys, "_session").agg(
         F.min("_first").alias("_first"), F.max("_last").alias("_last"),
         F.sum("n_rows").alias("n_rows"),
         *[F.sum(f"_s_{n}").cast("bigint").alias(n) for n in sums],
@@ -65,3 +54,37 @@ def gap_sessions(rows: DataFrame, keys, gap_seconds: float, sums=None, maxes=Non
     return out.select(*keys, F.timestamp_micros("_first").alias("session_start"),
                       F.timestamp_micros("_last").alias("session_end"), "n_rows",
                       *sums.keys(), *maxes.keys())
+
+
+def _in_pieces(staged: DataFrame, keys, gap: int, order_cols) -> DataFrame:
+    """Number the sessions inside each (key, time bucket)."""
+    ordered = Window.partitionBy(*keys, "_b").orderBy("_t", *order_cols)
+    prev_t = F.lag("_t").over(ordered)
+    starts = F.when(prev_t.isNull() | (F.col("_t") - prev_t > gap), 1).otherwise(0)
+    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return staged.withColumn("_start", starts).withColumn("_piece", F.sum("_start").over(upto)).drop("_start")
+
+
+def _numbered(pieces: DataFrame, keys, gap: int) -> DataFrame:
+    """Number each key's sessions, joining pieces that no gap separates."""
+    by_key = Window.partitionBy(*keys).orderBy("_first", "_b", "_piece")
+    prev_last = F.lag("_last").over(by_key)
+    new_session = F.when(prev_last.isNull() | (F.col("_first") - prev_last > gap), 1).otherwise(0)
+    upto = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return pieces.withColumn("_new", new_session).withColumn("_session", F.sum("_new").over(upto))
+
+
+def with_sessions(rows: DataFrame, keys, gap_seconds: float, order_cols=("partition", "offset"),
+                  bucket_seconds: float = 3600) -> DataFrame:
+    """Each distinct row with the ``session_start`` and ``session_end`` of its session."""
+    keys = list(keys)
+    gap, bucket = (int(round(s * MICROS_PER_SECOND)) for s in (gap_seconds, bucket_seconds))
+    staged = (rows.withColumn("_t", micros("ts")).withColumn("_b", F.floor(F.col("_t") / bucket))
+              .repartition(*keys, "_b").distinct())
+    placed = _in_pieces(staged, keys, gap, order_cols)
+    pieces = placed.groupBy(*keys, "_b", "_piece").agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"))
+    session = Window.partitionBy(*keys, "_session")
+    spans = _numbered(pieces, keys, gap).select(
+        *keys, "_b", "_piece", F.timestamp_micros(F.min("_first").over(session)).alias("session_start"),
+        F.timestamp_micros(F.max("_last").over(session)).alias("session_end"))
+    return placed.join(spans, [*keys, "_b", "_piece"]).drop("_t", "_b", "_piece")

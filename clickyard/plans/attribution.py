@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickyard.operators.attribution import attribute, first_touches
+from clickyard.operators.attribution import attribute, first_touches, touch_credits
 from clickyard.operators.records import parse_records
 from clickyard.plans.events import RECORDS_CTE
 from clickyard.schemas import ATTRIBUTION_FIELDS
@@ -51,6 +51,11 @@ def join_first_touch(spark: SparkSession, root: str) -> DataFrame:
         "marketing_channel")
 
 
+def compare_attribution_models(spark: SparkSession, root: str) -> DataFrame:
+    """Orders each channel earns when the first, the last or all earlier visits get the credit."""
+    return touch_credits(attribution_records(ShopTables(spark, root).topic_records()))
+
+
 # Attribution stated in SQL, ranking visits instead of aggregating them.
 
 FIRST_VISIT_CTE = """
@@ -98,3 +103,17 @@ WHERE o.event_name = 'order_confirmed'
 FIRST_TOUCH_PER_USER_SQL = RECORDS_CTE + FIRST_VISIT_CTE + """
 SELECT user_id, ts AS first_ts, "partition", "offset", own_channel AS channel FROM first_visit
 """
+
+COMPARE_ATTRIBUTION_MODELS_SQL = RECORDS_CTE + FIRST_VISIT_CTE + """
+, touches AS (
+    SELECT o."partition" AS op, o."offset" AS oo, coalesce(v.own_channel, 'organic') AS channel,
+           row_number() OVER w AS place, count(*) OVER (PARTITION BY o."partition", o."offset") AS n
+    FROM own o LEFT JOIN own v ON v.event_name = 'visit' AND v.user_id IS NOT DISTINCT FROM o.user_id
+        AND (v.ts, v."partition", v."offset") < (o.ts, o."partition", o."offset")
+    WHERE o.event_name = 'order_confirmed'
+    WINDOW w AS (PARTITION BY o."partition", o."offset" ORDER BY v.ts, v."partition", v."offset")
+)
+SELECT channel AS marketing_channel, count(*) FILTER (WHERE place = 1) AS first_touch, count(*) FILTER (WHERE place = n) AS last_touch,
+       sum(1.0::DOUBLE / n) AS shared
+FROM touches GROUP BY channel
+"""

@@ -21,6 +21,7 @@ ATTRIBUTION_FIELDS = ("user_id", "order_id", "event_name", "channel")
 # Event names the jobs act on, matched exactly and case-sensitively.
 VISIT = "visit"
 ADD_TO_CART = "add_to_cart"
+REMOVE_FROM_CART = "remove_from_cart"
 ORDER_CONFIRMED = "order_confirmed"
 CHECKOUT_STARTED = "checkout_started"
 RECOGNIZED_EVENTS = (VISIT, ADD_TO_CART, ORDER_CONFIRMED)
