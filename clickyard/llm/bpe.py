@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -42,8 +43,9 @@ def read_tokenizer(spark, path: str) -> str:
         return file.read()
 
 
+@lru_cache(maxsize=1)
 def load_tokenizer(tokenizer_json: str) -> Tokenizer:
-    """The tokenizer without truncation and padding, on one thread, as a task has one core."""
+    """The tokenizer without truncation and padding, on one thread, as a task has one core; a worker builds it once."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()

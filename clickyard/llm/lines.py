@@ -10,6 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickyard.llm.text import settle
+
+#: The largest table of all sites' boilerplate that is sent to every executor.
+BROADCAST_BYTES = 32 << 20
+#: A site's pages are spread over so many parts where that table is larger.
+SITE_PARTS = 16
 #: What separates the text lines of a page: scripts, styles, comments and tags.
 MARKUP = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>"
 
@@ -61,7 +67,20 @@ def drop_boilerplate(pages: DataFrame, site_col: str, lines_col: str, max_ratio:
     untouched = F.col("__frequent").isNull()
     if keep_texts:
         untouched |= ~F.exists(lines_col, lambda line: F.coalesce(F.trim(line) != "", F.lit(False)) & stays(line))
-    return (pages.join(frequent.select(F.col("site").alias("__site"), F.col("frequent").alias("__frequent")),
-                       F.col(site_col) == F.col("__site"), "left")
+    return (_with_frequent(pages, site_col, settle(frequent))
             .withColumn(lines_col, F.when(untouched, F.col(lines_col)).otherwise(F.filter(lines_col, stays)))
-            .drop("__site", "__frequent"))
+            .drop("__site", "__frequent", "__part"))
+
+
+def _with_frequent(pages: DataFrame, site_col: str, frequent: DataFrame) -> DataFrame:
+    """Give each page its site's list.  Pages stay where they are if all lists are small enough to be sent to them."""
+    lists = frequent.select(F.col("site").alias("__site"), F.col("frequent").alias("__frequent"))
+    size = lists.agg(F.sum(F.octet_length(F.col("__site").cast("string")) + 8 * F.size("__frequent") + 32)).first()[0] or 0
+    if size <= BROADCAST_BYTES:
+        return pages.join(F.broadcast(lists), F.col(site_col) == F.col("__site"), "left")
+    # Every part of the pages gets its own copy of the lists, so a large site's pages don't meet in one task.
+    parts = F.sequence(F.lit(0), F.lit(SITE_PARTS - 1))
+    pages = pages.withColumn("__part", F.spark_partition_id() % SITE_PARTS)
+    lists = lists.withColumn("__other_part", F.explode(parts))
+    same = (F.col(site_col) == F.col("__site")) & (F.col("__part") == F.col("__other_part"))
+    return pages.join(lists, same, "left").drop("__other_part")

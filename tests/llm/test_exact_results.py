@@ -226,7 +226,9 @@ def test_word_counts_of_the_language_model(spark, docs, table_words):
         assert -math.inf < r.score < 0
 
 
-def test_boilerplate_lines_are_relative_to_the_site(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_boilerplate_lines_are_relative_to_the_site(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(lines, "BROADCAST_BYTES", broadcast_bytes)
     pages = [(i, "a" if i % 2 else "b", ["Menu", f"own {i}", " Menu ", "", "both"]) for i in range(40)]
     pages = [(i, s, [x for x in t if s == "a" or "Menu" not in x or i < 8]) for i, s, t in pages]
     pages += [(100, None, ["Menu"]), (101, "a", None), (102, "a", []), (103, "c", ["Menu", None])]
