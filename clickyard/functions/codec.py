@@ -29,40 +29,28 @@ def payload_text(value: Column | str = "value") -> Column:
 
 def parse_event(text: Column, fields=EVENT_FIELDS) -> Column:
     """Parse payload text into a struct of string fields with a fixed schema."""
-    return _only_object(text, f"struct<{event_struct_ddl(fields)}>", lambda end: end[fields[0]], fields[0])
+    end = F.sha2(text, 256)
+    both = _with_end(text, F.concat(F.lit(f'{{"{fields[0]}":"'), end, F.lit('"}')), f"array<struct<{event_struct_ddl(fields)}>>")
+    return F.when((F.size(both) == 2) & (F.get(both, F.lit(1))[fields[0]] == end), F.get(both, F.lit(0)))
 
 
-def _only_object(text: Column, kind: str, value, key: str = "key") -> Column:
-    """One JSON object, or NULL if anything else follows it.
+def _with_end(text: Column, end: Column, kind: str) -> Column:
+    """The payload read as the first of two elements of an array, whose second marks its end.
 
-    The parser stops after the first value of a text.  So the payload is read as
-    the first of two elements of an array, whose second marks its end.
+    The parser stops after the first value of a text, so what follows would go
+    unseen.  The mark holds the payload's own digest, which no payload can contain.
     """
-    both = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{key}":"<end>"}}]')), f"array<{kind}>", JSON_READ_OPTIONS)
-    return F.when((F.size(both) == 2) & (value(F.get(both, F.lit(1))) == "<end>"), F.get(both, F.lit(0)))
-
-
-def payload_variant(text: Column) -> Column:
-    """The payload as a VARIANT, or NULL when it is not valid JSON, with nothing after it."""
-    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"<end>"]')))
-    return F.when(F.try_variant_get(both, "$[1]", "string") == "<end>", F.variant_get(both, "$[0]", "variant"))
+    return F.from_json(F.concat(F.lit("["), text, F.lit(","), end, F.lit("]")), kind, JSON_READ_OPTIONS)
 
 
 def json_kind(text: Column) -> Column:
-    """'object', 'array', 'scalar' or 'null' for valid JSON text, NULL if invalid.
-
-    Most payloads are objects, which the cheaper strict map parse confirms;
-    only the rest are parsed to a VARIANT to tell the other kinds apart.
-    """
-    is_object = _only_object(text, "map<string,string>", lambda end: F.element_at(end, "key")).isNotNull()
-    v = payload_variant(text)
-    schema = F.schema_of_variant(v)
-    return (F.when(is_object, F.lit("object"))
-            .when(v.isNull(), F.lit(None).cast("string"))
-            .when(F.is_variant_null(v), F.lit("null"))
-            .when(schema.startswith("OBJECT"), F.lit("object"))
-            .when(schema.startswith("ARRAY"), F.lit("array"))
-            .otherwise(F.lit("scalar")))
+    """'object', 'array', 'scalar' or 'null' for text that is one valid JSON value, NULL if it isn't."""
+    end = F.sha2(text, 256)
+    both = _with_end(text, F.concat(F.lit('"'), end, F.lit('"')), "array<string>")
+    first = F.substring(F.ltrim(text, F.lit(" \t\r\n")), 1, 1)
+    return F.when((F.size(both) == 2) & (F.get(both, F.lit(1)) == end),
+                  F.when(first == "{", F.lit("object")).when(first == "[", F.lit("array"))
+                  .when(first == "n", F.lit("null")).otherwise(F.lit("scalar")))
 
 
 def json_value(*cols: str | Column) -> Column:

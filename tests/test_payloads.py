@@ -11,7 +11,8 @@ from clickyard.sources.progress import resume_points
 def test_text_after_the_object_is_rejected(spark):
     # Deliberately damaged payloads, made up for the test.
     good, bad = '{"user_id":"1"}', ['{"user_id":"1"} trailing', '{"user_id":"1"}{"user_id":"2"}', '{"user_id":"1"},{}',
-                                    '{"user_id":"1"}]', "", '{"user_id":"1"', '{"user_id":"1"},null']
+                                    '{"user_id":"1"}]', "", '{"user_id":"1"', '{"user_id":"1"},null',
+                                    '{"user_id":"1"},{"user_id":"<end>"}] x', '1,"<end>"', '1,"<end>"] x', '{"user_id":"1"},"x"] [1']
     frame = spark.createDataFrame([(t,) for t in [good, *bad]], "text string")
     rows = {r.text: r for r in frame.select("text", parse_event(F.col("text")).alias("e"), json_kind(F.col("text")).alias("kind")).collect()}
     assert rows[good].e.user_id == "1" and rows[good].kind == "object"
@@ -20,7 +21,10 @@ def test_text_after_the_object_is_rejected(spark):
 
 
 def test_other_json_kinds(spark):
-    kinds = {"[1]": "array", "3": "scalar", "null": "null", "{}": "object"}
+    kinds = {"[1]": "array", "3": "scalar", "null": "null", "{}": "object", '[{"a":1,"a":2}]': "array", '{"a":1,"a":[{}]}': "object",
+             '\n\t {"a":{"a":null}} \r': "object", '"x"': "scalar", "false": "scalar", "-1.5e3": "scalar", ' [] ': "array", "nul": None,
+             "{'a':1}": None, "[1,]": None, "[1": None, "01": None, "NaN": None, "[NaN]": None, '"a\tb"': None, "\u00a0{}": None,
+             '{"a":1,}': None, "{a:1}": None, "1 2": None, "": None, " ": None, '{"a":"\\x"}': None}
     frame = spark.createDataFrame([(t,) for t in kinds], "text string")
     assert {r.text: r.kind for r in frame.select("text", json_kind(F.col("text")).alias("kind")).collect()} == kinds
 
