@@ -3,17 +3,19 @@
 Rows with equal texts form a group.  A group has three sizes: bytes, tokens and
 rows.  Groups are placed one after the other, the largest first, each in the
 shard where the dot product of its sizes with the shard's remaining capacity is
-highest.
+highest.  Bytes weigh most in it, so that shards stay even in bytes where copies
+of short texts make it impossible to be even in everything.
 
-No single task packs everything.  Groups are dealt into buckets, each bucket
-packs its own groups into as many bins as there are shards, and the bins, now
-few, are packed in turn until one bucket is left.  A group that is larger than
-a quarter of a shard could not be balanced whole.  It is first split by row id
-into parts of about a hundredth of a shard.
+No single task packs everything.  The few groups that fill over a quarter of a
+shard are placed first.  The others are dealt into buckets, and each bucket fills
+the shards in proportion to the capacity left.  Equal texts share a shard, unless
+they fill more than one; then they are split by row id into small parts.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -22,41 +24,33 @@ from pyspark.sql import functions as F
 from clickyard.llm.text import prepare, settle
 
 SIZES = ["bytes", "tokens", "rows"]
+WEIGHTS = np.array([16.0, 1.0, 1.0])
 
 
-def place(sizes: np.ndarray, bins: int) -> np.ndarray:
-    """The bin of each size vector; sizes are shares of the total of all vectors."""
-    order = np.lexsort((np.arange(len(sizes)), -sizes.sum(axis=1)))
-    left = np.tile(sizes.sum(axis=0) / bins, (bins, 1))
+def place(sizes: np.ndarray, capacity: np.ndarray) -> np.ndarray:
+    """The shard of each size vector; ``capacity`` has a row for each shard and is used up."""
     found = np.empty(len(sizes), dtype=np.int32)
-    for i in order:
-        best = int(np.argmax(left @ sizes[i]))
-        left[best] -= sizes[i]
+    for i in np.lexsort((np.arange(len(sizes)), -sizes.sum(axis=1))):
+        fit = np.maximum(capacity, 0) @ (WEIGHTS * sizes[i])
+        best = int(np.argmax(fit if fit.any() else capacity @ (WEIGHTS * sizes[i])))
+        capacity[best] -= sizes[i]
         found[i] = best
     return found
 
 
-def pack(units: DataFrame, shards: int, bucket_units: int = 20_000) -> DataFrame:
+def pack(units: DataFrame, shards: int, bucket_units: int = 20_000, capacity: np.ndarray | None = None) -> DataFrame:
     """(unit, shard) for rows of (unit, bytes, tokens, rows), with sizes as shares of the total."""
+    left = np.ones((shards, len(SIZES))) if capacity is None else np.maximum(capacity, 0) + 1e-12
+
     def pack_bucket(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("unit", ignore_index=True)
-        return rows.assign(bin=place(rows[SIZES].to_numpy(np.float64), shards))
-
-    units, above = settle(units), []
-    while True:
-        buckets = max(1, -(-units.count() // bucket_units))
-        packed = settle(units.withColumn("bucket", F.pmod(F.xxhash64("unit"), F.lit(buckets)))
-                        .groupBy("bucket").applyInPandas(
-                            pack_bucket, "unit long, bytes double, tokens double, rows double, bucket long, bin int"))
-        if buckets == 1:
-            break
-        above.append(packed.select("unit", (F.col("bucket") * shards + F.col("bin")).alias("outer")))
-        units = settle(packed.groupBy((F.col("bucket") * shards + F.col("bin")).alias("unit"))
-                       .agg(*[F.sum(s).alias(s) for s in SIZES]))
-    found = packed.select("unit", F.col("bin").alias("shard"))
-    for inner in reversed(above):
-        found = inner.join(found.withColumnRenamed("unit", "outer"), "outer").select("unit", "shard")
-    return found
+        sizes = rows[SIZES].to_numpy(np.float64)
+        return pd.DataFrame({"unit": rows["unit"], "shard": place(sizes, left / left.sum(axis=0) * sizes.sum(axis=0))})
+
+    units = settle(units)
+    buckets = max(1, -(-units.count() // bucket_units))
+    return (units.withColumn("bucket", F.pmod(F.xxhash64("unit"), F.lit(buckets)))
+            .groupBy("bucket").applyInPandas(pack_bucket, "unit long, shard int"))
 
 
 def balanced_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -77,13 +71,19 @@ def balanced_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_c
               (F.count(F.lit(1)) / total[2]).alias("rows")]
     group = ["text_hash", "text_crc32", "size"]
     # Each size sums to one, so at most 12 * shards groups can exceed a quarter of a shard in one of them.
-    large = (rows.groupBy(*group).agg(*shares)
-             .where(F.greatest(*SIZES) * 4 * shards > 1)
-             .select(*group, F.ceil(F.greatest(*SIZES) * 100 * shards).alias("parts")))
+    large = rows.groupBy(*group).agg(*shares).where(F.greatest(*SIZES) * 4 * shards > 1).orderBy(*group).collect()
+    whole = [r for r in large if max(r[s] for s in SIZES) * shards <= 1]
+    capacity = np.full((shards, len(SIZES)), 1 / shards)
+    fixed = place(np.array([[r[s] for s in SIZES] for r in whole], np.float64).reshape(-1, len(SIZES)), capacity).tolist()
+    known = [(*(r[c] for c in group), shard, None) for r, shard in zip(whole, fixed)]
+    known += [(*(r[c] for c in group), None, math.ceil(max(r[s] for s in SIZES) * 100 * shards)) for r in large if r not in whole]
+    table = docs.sparkSession.createDataFrame(known, "text_hash long, text_crc32 long, size long, fixed int, parts int")
     part = F.when(F.col("parts").isNotNull(), F.pmod(F.xxhash64(F.col(id_col), F.lit("part")), F.col("parts")))
-    rows = rows.join(F.broadcast(large), group, "left").withColumn(
-        "unit", F.xxhash64(*group, F.coalesce(part, F.lit(0)))).select(id_col, "size", "text_crc32", "tokens", "unit")
-    placed = rows.join(pack(rows.groupBy("unit").agg(*shares), shards), "unit")
+    rows = rows.join(F.broadcast(table), group, "left").withColumn(
+        "unit", F.xxhash64(*group, F.coalesce(part, F.lit(0)))).select(id_col, "size", "text_crc32", "tokens", "unit", "fixed")
+    small = rows.where("fixed IS NULL")
+    packed = small.join(pack(small.groupBy("unit").agg(*shares), shards, capacity=capacity), "unit")
+    placed = packed.unionByName(rows.where("fixed IS NOT NULL").withColumn("shard", F.col("fixed")))
     return number(placed.select(id_col, "size", "text_crc32", "shard"), id_col, total[2])
 
 

@@ -142,6 +142,20 @@ def test_shards_are_even_and_slots_have_no_gaps(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_equal_texts_share_a_shard(spark):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices(["some", "made", "up", "words"], k=rng.randint(1, 200))) for _ in range(1200)]
+    texts += ["a copy"] * 70 + ["a longer copy " * 9] * 35 + [None] * 4 + [""] * 3 + ["more copies than a shard holds"] * 300
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    shards, sizes = defaultdict(set), Counter()
+    for r in sharding.balanced_shards(frame, 16).collect():
+        shards[texts[r.doc_id] or ""].add(r.shard)
+        sizes[r.shard] += r["size"]
+    assert len(shards.pop("more copies than a shard holds")) > 3
+    assert all(len(s) == 1 for s in shards.values())
+    assert len(sizes) == 16 and max(sizes.values()) < 1.05 * min(sizes.values())
+
+
 def test_packing_in_many_buckets_is_as_even(spark):
     rng = random.Random(4)
     units = spark.createDataFrame([(i, *(rng.random() / 500 for _ in range(3))) for i in range(1000)],
