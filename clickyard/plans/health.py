@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickyard.operators.delay import processing_delays
 from clickyard.operators.records import once_per_record, parse_records
 from clickyard.operators.topic_health import (after_resume_point, lateness_report, name_variants,
                                               offset_gaps, oversize_values, partition_skew, payload_keys,
@@ -73,6 +74,12 @@ def _resumed(t: ShopTables, query_name: str, rows: DataFrame) -> DataFrame:
     return after_resume_point(rows, resume_points(t.offset_log(), t.topic_records(), query_name))
 
 
+def stream_processing_delay(spark: SparkSession, root: str) -> DataFrame:
+    """How long messages waited for the micro-batch that processed them, per streaming query and day."""
+    t = ShopTables(spark, root)
+    return processing_delays(t.topic_arrivals(), t.offset_log())
+
+
 def enrich_events_resume(spark: SparkSession, root: str) -> DataFrame:
     """Output of the enrichment job from its saved progress on, an uncommitted batch run again."""
     t = ShopTables(spark, root)
@@ -225,3 +232,18 @@ SELECT "partition", "offset", column_name, length FROM (
     UNION ALL SELECT "partition", "offset", 'marketing_channel', length(marketing_channel) FROM attributed
 ) WHERE length > 50
 """
+
+STREAM_PROCESSING_DELAY_SQL = """
+WITH processed AS (
+    SELECT l.query_name, a.arrived_at, epoch_us(arg_min(l.written_at, l.batch_id)) - epoch_us(a.arrived_at) AS us
+    FROM topic_arrivals a JOIN offset_log l ON l.committed AND l.topic = a.topic AND l."partition" = a."partition"
+        AND l.start_offset <= a."offset" AND a."offset" < l.end_offset
+    GROUP BY l.query_name, a.topic, a."partition", a."offset", a.arrived_at
+), ranked AS (
+    SELECT query_name, arrived_at::DATE AS day, us, row_number() OVER w AS place, count(*) OVER (PARTITION BY query_name, arrived_at::DATE) AS n
+    FROM processed WINDOW w AS (PARTITION BY query_name, arrived_at::DATE ORDER BY us)
+)
+SELECT query_name, day, count(*) AS messages, min(us) FILTER (WHERE 2 * place >= n) / 1e6 AS median_s,
+       min(us) FILTER (WHERE 100 * place >= 95 * n) / 1e6 AS p95_s, max(us) / 1e6 AS max_s
+FROM ranked GROUP BY query_name, day
+"""

@@ -3,7 +3,8 @@
 ``topic_records`` holds the landed messages of the ``events`` topic with
 Kafka's own columns, ``users`` the user dimension snapshot, ``user_changes``
 the change log of the user table and ``offset_log`` the progress of stopped
-streaming queries.  Each table is one Parquet file or folder named after it.
+streaming queries.  ``topic_arrivals`` tells when each message reached the topic,
+and ``past_events`` holds events from before its retained records.  Each table is one Parquet file or folder named after it.
 """
 
 from __future__ import annotations
@@ -35,3 +36,9 @@ class ShopTables:
 
     def offset_log(self) -> DataFrame:
         return self.read("offset_log")
+
+    def topic_arrivals(self) -> DataFrame:
+        return self.read("topic_arrivals")
+
+    def past_events(self) -> DataFrame:
+        return self.read("past_events")
