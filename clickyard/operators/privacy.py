@@ -1,7 +1,9 @@
-"""Redaction, personal-data detection and field encryption."""
+"""Redaction, personal-data detection, field encryption and anonymous profiles."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,3 +64,34 @@ def decrypt_fields(df: DataFrame, columns, key: bytes | Column, mode: str = "GCM
     return df.withColumns({
         name: F.aes_decrypt(F.unbase64(F.col(name)), key_col, F.lit(mode)).cast("string")
         for name in columns})
+
+
+def keyed_token(df: DataFrame, text: Column, key: bytes) -> Column:
+    """HMAC-SHA256 of a text in hexadecimal: the same for equal texts, and of no use to guess them without ``key``."""
+    key = (hashlib.sha256(key).digest() if len(key) > 64 else key).ljust(64, b"\0")
+    inner, outer = (_key_column(df, bytes(k ^ pad for k in key)) for pad in (0x36, 0x5C))
+    digest = F.unhex(F.sha2(F.concat(inner, F.encode(text, "UTF-8")), 256))
+    return F.sha2(F.concat(outer, digest), 256)
+
+
+def coarse_profiles(profiles: DataFrame, least_people: int = 10) -> DataFrame:
+    """What to publish of each (birth_decade, country_code) so that at least ``least_people`` share it.
+
+    ``profiles`` holds ``person``, ``birth_decade`` and ``country_code``; NULL equals NULL.
+    Pairs that fewer people share lose the decade, then also the country, and
+    are missing from the output if even then too few people share nothing at all.
+    Output: the pair with ``shown_decade`` and ``shown_country``.
+    """
+    rows = profiles.select("person", "birth_decade", "country_code", F.col("birth_decade").alias("shown_decade"),
+                           F.col("country_code").alias("shown_country")).distinct()
+
+    def with_people(rows: DataFrame) -> DataFrame:
+        people = rows.groupBy(F.col("shown_decade").alias("_d"), F.col("shown_country").alias("_c")).agg(
+            F.count_distinct("person").alias("people"))
+        same = F.col("shown_decade").eqNullSafe(F.col("_d")) & F.col("shown_country").eqNullSafe(F.col("_c"))
+        return rows.join(people, same).drop("_d", "_c")
+    enough, no_decade = F.col("people") >= least_people, F.col("shown_decade").isNull()
+    rows = with_people(rows).withColumn("shown_decade", F.when(enough, F.col("shown_decade"))).drop("people")
+    rows = with_people(rows).withColumn("shown_country", F.when(enough | ~no_decade, F.col("shown_country"))).drop("people")
+    rows = with_people(rows).where(enough | ~no_decade | F.col("shown_country").isNotNull())
+    return rows.select("birth_decade", "country_code", "shown_decade", "shown_country").distinct()
