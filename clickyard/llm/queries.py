@@ -48,12 +48,13 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     return encoded(read(spark, folder, "documents").select("doc_id", "text"))
 
 
-def encoded(docs: DataFrame) -> DataFrame:
+def encoded(docs: DataFrame, *more: str) -> DataFrame:
+    """Digests of each document's token ids and of the text decoded from them, then the columns named in ``more``."""
     tokenizer = tokenizer_json(docs.sparkSession)
     ids = bpe.encode(docs, tokenizer)
     return (ids.withColumn("decoded", bpe.decode(F.col("ids"), tokenizer, docs.sparkSession))
             .select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                    F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256")))
+                    F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"), *more))
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
