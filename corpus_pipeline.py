@@ -42,8 +42,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Digests of each document's token ids and of the text decoded from them."""
-    return queries.encoded(docs)
+    """Each document's token ids, as little-endian 32-bit integers, with digests of them and of the text decoded from them."""
+    return queries.encoded(docs, "ids")
 
 
 STAGES = [
