@@ -49,21 +49,6 @@ def event_counts_stream(topic_stream: DataFrame) -> DataFrame:
         _minute_step, COUNT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
 
-def _final_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Collect one part of a minute's records; count and forget them when the minute is final."""
-    minute, event_name, _ = key
-    part, off, users = state.getOption or ((), (), ())
-    if state.hasTimedOut:
-        state.remove()
-        yield pd.DataFrame({"minute": [minute], "event_name": [event_name], "events": [len(off)], "users": [len(users)]})
-        return
-    new = pd.concat(list(batches), ignore_index=True)
-    seen = sorted({*zip(part, off), *zip(new["partition"].tolist(), new["offset"].tolist())})
-    people = sorted({*users, *new["user_id"].dropna()})
-    state.update(([p for p, _ in seen], [o for _, o in seen], people))
-    state.setTimeoutTimestamp(max(int(new["_final_ms"].iloc[0]), state.getCurrentWatermarkMs() + 1))
-
-
 def final_counts_stream(topic_stream: DataFrame, allowed_lateness_seconds: int = 3600, user_parts: int = 4,
                         disorder_seconds: int = 60) -> DataFrame:
     """Counts of minutes that became final, and the records that came too late for theirs.
@@ -80,18 +65,19 @@ def final_counts_stream(topic_stream: DataFrame, allowed_lateness_seconds: int =
     ship_package(topic_stream.sparkSession)
     recs = parse_records(topic_stream, ("user_id", "event_name"), keep=["arrived_at"])
     minute = utc_minute("ts")
-    final = minute + F.make_dt_interval(secs=F.lit(60 + allowed_lateness_seconds))
-    recs = recs.withColumns({"minute": minute, "_final_ms": F.unix_millis(final)})
-    on_time = F.coalesce(F.unix_micros("arrived_at") <= F.col("_final_ms") * 1000, F.lit(True))
-    # The filter names the arrival so that Spark applies it after the clock has seen every row.
-    clocked = recs.withWatermark("arrived_at", f"{disorder_seconds} seconds").where(
-        F.col("partition").isNotNull() | F.col("arrived_at").isNull())
+    final = F.when(F.col("partition").isNotNull(), minute + F.make_dt_interval(secs=F.lit(60 + allowed_lateness_seconds)))
+    recs = recs.withColumns({"minute": minute, "_final": final, "_clock": F.greatest(final, "arrived_at")})
+    # The watermark is the smaller of two: that of arrival below, and this one, which is never behind it and marks the
+    # time at which a minute's state can go.  Each filter names its clock, so Spark applies it after the clock has seen every row.
+    on_time = recs.withWatermark("_clock", "0 seconds").where(F.col("_clock").eqNullSafe(F.col("_final")))
     part = F.pmod(F.xxhash64(F.coalesce("user_id", F.col("offset").cast("string"))), F.lit(user_parts))
-    counted = (clocked.where(on_time).select("minute", "event_name", part.alias("_part"), "partition", "offset", "user_id", "_final_ms", "arrived_at")
-               .groupBy("minute", "event_name", "_part")
-               .applyInPandasWithState(_final_step, COUNT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout))
-    late = recs.where(F.col("partition").isNotNull() & ~on_time).select(
-        "minute", "event_name", "partition", "offset", "arrived_at")
+    counted = (on_time.groupBy("_clock", "minute", "event_name", part.alias("_part"))
+               .agg(F.size(F.collect_set(F.struct("partition", "offset"))).cast("bigint").alias("events"),
+                    F.size(F.collect_set("user_id")).cast("bigint").alias("users"))
+               .select("minute", "event_name", "events", "users"))
+    late = (recs.withWatermark("arrived_at", f"{disorder_seconds} seconds")
+            .where(F.coalesce(F.col("arrived_at") > F.col("_final"), F.col("partition").isNull()))
+            .select("minute", "event_name", "partition", "offset", "arrived_at"))
     return counted.unionByName(late, allowMissingColumns=True)
 
 
@@ -108,6 +94,6 @@ class FinalCountsSink:
                 F.sum("events").alias("events"), F.sum("users").alias("users"))
             BatchFolderSink(self.path)(counts, batch_id)
             BatchFolderSink(self.path + "_late", ["partition", "offset"])(
-                batch.where("events IS NULL").select("partition", "offset", "minute", "event_name", "arrived_at"), batch_id)
+                batch.where("events IS NULL AND partition IS NOT NULL").select("partition", "offset", "minute", "event_name", "arrived_at"), batch_id)
         finally:
             batch.unpersist()
