@@ -42,12 +42,14 @@ def range_owners(ranges: DataFrame, borders: DataFrame) -> DataFrame:
     """(query_name, topic, partition, offset, written_at): the batch that owns each border's offset; NULL if none does."""
     owned = (ranges.select(*READER, "batch_id", "written_at", F.inline(_whole_blocks(F.col("start_offset"), F.col("end_offset"))))
              .groupBy(*READER, "level", "block").agg(F.min(F.struct("batch_id", "written_at")).alias("batch")))
-    inside = (borders.withColumn("level", F.explode(_levels())).withColumn("block", _block(F.col("offset"), F.col("level"))))
-    return (inside.join(owned, [*READER, "level", "block"], "left").groupBy(*READER, "offset")
+    # A border is looked up only at the block sizes that its reader's ranges have.
+    inside = borders.join(owned.select(*READER, "level").distinct(), READER).withColumn("block", _block(F.col("offset"), F.col("level")))
+    found = inside.join(owned, [*READER, "level", "block"]).select(*READER, "offset", "batch")
+    return (found.unionByName(borders, allowMissingColumns=True).groupBy(*READER, "offset")
             .agg(F.min("batch").alias("batch")).select(*READER, "offset", "batch.written_at"))
 
 
-def waits(arrivals: DataFrame, offset_log: DataFrame, part_level: int = 20) -> DataFrame:
+def waits(arrivals: DataFrame, offset_log: DataFrame, part_level: int = 16) -> DataFrame:
     """(query_name, arrived_at, written_at) of every message that a committed batch of a query processed.
 
     A topic partition is sorted in parts of 2^part_level offsets, so a busy one spreads over tasks.
@@ -70,6 +72,6 @@ def processing_delays(arrivals: DataFrame, offset_log: DataFrame) -> DataFrame:
     """Per query and UTC day of arrival: messages, and the median, 95th percentile and maximum of their wait in seconds."""
     waited = waits(arrivals, offset_log).select(F.struct("query_name", utc_date("arrived_at").alias("day")).alias("slot"),
                                                 (micros("written_at") - micros("arrived_at")).alias("us"))
-    found = exact_quantiles(waited, "slot", "us", {"median_s": 0.5, "p95_s": 0.95, "max_s": 1.0}, bin_width=1 << 30)
+    found = exact_quantiles(waited, "slot", "us", {"median_s": 0.5, "p95_s": 0.95, "max_s": 1.0})
     return found.select("slot.query_name", "slot.day", F.col("n").alias("messages"),
                         *[(F.col(c) / F.lit(1e6)).alias(c) for c in ("median_s", "p95_s", "max_s")])

@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from clickyard.operators.delay import waits
+from clickyard.operators.delay import range_owners, waits
 from clickyard.operators.history import weekly_retention
 from tests.helpers import BASE, bag
 
@@ -34,6 +34,14 @@ def test_the_smallest_batch_that_holds_a_message_counts(spark, part_level):
     assert want and bag(found.collect()) == bag(want)
 
 
+def test_borders_are_not_multiplied_by_every_block_size(spark):
+    log = [("a", "events", 0, batch, start, end, True, BASE + dt.timedelta(seconds=batch)) for batch, start, end in ((0, 3, 9), (1, 5, 12))]
+    borders = spark.createDataFrame([("a", "events", 0, o) for o in (3, 9, 12)], "query_name string, topic string, partition int, offset long")
+    owners = range_owners(spark.createDataFrame(log, LOG), borders)
+    assert bag(owners.select("offset", "written_at").collect()) == bag([(3, BASE), (9, BASE + dt.timedelta(seconds=1)), (12, None)])
+    assert "explode(" not in owners._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_users_return_in_later_weeks(spark):
     monday = dt.datetime(2026, 2, 2, tzinfo=dt.timezone.utc)
     events = [(1, 6.9, "visit", "email"), (1, 6.9, "visit", "email"), (1, 7.0, "order_confirmed", None), (1, 6.8, "order_confirmed", None),
