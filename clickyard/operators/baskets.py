items_added_together: read and shuffle the topic once for sessions

Symptom: The job shuffled several times its input and parsed the topic over and over.
Evidence: The rows with their sessions were used eight times in the plan. Spark could not reuse their shuffle: a filter that a join adds reached the scan of one use only, and the removal of copies in the cart alerts is planned as a sort aggregate, which Spark never recognises as equal. On a tenfold topic (55 MB, 1.5 million messages) the event log shows nine scans.
Fix: with_sessions drops rows without a time before its shuffle, so both uses share it. The trailing item counts remove copies with distinct(). Only a record's user, time and added item are shuffled for sessions, automated users leave after sessions are reduced to their items, and two items are counted as one pair.
Effect: at 1 GB of input CPU 1744 -> 877 s, shuffle 5.88 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.04 GB, longest task 25 -> 33 s, peak JVM execution memory of a task 516 -> 516 MB; at 6 GB of input CPU 8953 -> 3907 s, shuffle 35.83 -> 7.29 GB, spill 0.00 -> 0.00 GB, read 9.65 -> 6.21 GB, longest task 41 -> 52 s, peak JVM execution memory of a task 1007 -> 1376 MB; with hot keys, at 1 GB of input CPU 2122 -> 877 s, shuffle 5.88 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.04 GB, longest task 35 -> 32 s, peak JVM execution memory of a task 516 -> 516 MB.

@@ -31,14 +31,18 @@ def added_together(held: DataFrame, session=("user_id", "session_start"), most:
 
     ``held`` has one row for each session and item.  A session's items meet all its
     others, but in parts of about ``part_items``, so a large session takes several tasks.
+    Two items are counted as one pair, which then ranks for both.
     """
     session = list(session)
-    parts = held.groupBy(*session).agg(F.ceil(F.count(F.lit(1)) / F.lit(part_items)).cast("int").alias("_parts"))
-    sized = held.join(parts, session)
+    n_items = F.count(F.lit(1)).over(Window.partitionBy(*session))
+    sized = held.select(*session, "item_url", F.ceil(n_items / F.lit(part_items)).cast("int").alias("_parts"))
     one = sized.select(*session, "item_url", F.pmod(F.hash("item_url"), F.col("_parts")).alias("_part"))
     others = sized.select(*session, F.col("item_url").alias("other_item_url"),
                           F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part"))
-    shared = (one.join(others, [*session, "_part"]).where(F.col("item_url") != F.col("other_item_url"))
-              .groupBy("item_url", "other_item_url").agg(F.count(F.lit(1)).alias("sessions")))
+    pairs = (one.join(others, [*session, "_part"]).where(F.col("item_url") < F.col("other_item_url"))
+             .groupBy("item_url", "other_item_url").agg(F.count(F.lit(1)).alias("sessions")))
+    both_ways = F.explode(F.array(F.struct("item_url", "other_item_url"),
+                                  F.struct(F.col("other_item_url").alias("item_url"), F.col("item_url").alias("other_item_url"))))
+    shared = pairs.select(both_ways.alias("_pair"), "sessions").select("_pair.*", "sessions")
     rank = F.row_number().over(Window.partitionBy("item_url").orderBy(F.desc("sessions"), "other_item_url"))
     return shared.withColumn("rank", rank).where(F.col("rank") <= most).select("item_url", "rank", "other_item_url", "sessions")

@@ -76,11 +76,13 @@ def _numbered(pieces: DataFrame, keys, gap: int) -> DataFrame:
 
 def with_sessions(rows: DataFrame, keys, gap_seconds: float, order_cols=("partition", "offset"),
                   bucket_seconds: float = 3600) -> DataFrame:
-    """Each distinct row with the ``session_start`` and ``session_end`` of its session."""
+    """Each distinct row with the ``session_start`` and ``session_end`` of its session; a row without a time has none."""
     keys = list(keys)
     gap, bucket = (int(round(s * MICROS_PER_SECOND)) for s in (gap_seconds, bucket_seconds))
-    staged = (rows.withColumn("_t", micros("ts")).withColumn("_b", F.floor(F.col("_t") / bucket))
-              .repartition(*keys, "_b").distinct())
+    # The rows are used twice below.  Left to the join, the filter would reach the scan of one use only, and Spark would
+    # read and shuffle them for each.
+    staged = (rows.withColumn("_b", F.floor(micros("ts") / bucket)).where("_b IS NOT NULL")
+              .repartition(*keys, "_b").distinct().withColumn("_t", micros("ts")))
     placed = _in_pieces(staged, keys, gap, order_cols)
     pieces = placed.groupBy(*keys, "_b", "_piece").agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"))
     session = Window.partitionBy(*keys, "_session")

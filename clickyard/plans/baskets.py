@@ -30,9 +30,11 @@ def items_added_together(spark: SparkSession, root: str) -> DataFrame:
     """For each item, the ten others most often added in the same session; automated users don't count."""
     topic = ShopTables(spark, root).topic_records()
     automated = cart.alerts(topic, 5).select("user_id").distinct()
-    people = with_sessions(cart_records(topic).join(automated, "user_id", "left_anti"), ["user_id"], SESSION_GAP_SECONDS)
-    held = people.where(is_event("event_name", ADD_TO_CART) & is_present("item_url"))
-    return added_together(held.select("user_id", "session_start", F.col("item_url")).distinct())
+    # Other events only tell when a session goes on, so of each record just its time and the item it added are shuffled.
+    added = F.when(is_event("event_name", ADD_TO_CART) & is_present("item_url"), F.col("item_url")).alias("item_url")
+    visits = with_sessions(cart_records(topic).select("user_id", "ts", added), ["user_id"], SESSION_GAP_SECONDS, order_cols=())
+    held = visits.where("item_url IS NOT NULL").select("user_id", "session_start", "item_url").distinct()
+    return added_together(held.join(automated, "user_id", "left_anti"))
 
 
 # The same stated in SQL, with each user's records in one window.

@@ -11,7 +11,8 @@ import pytest
 from clickyard.operators.attribution import touch_credits
 from clickyard.operators.baskets import added_together, items_left
 from clickyard.operators.sessions import with_sessions
-from tests.helpers import BASE, bag
+from clickyard.plans.baskets import items_added_together
+from tests.helpers import BASE, bag, message, write_tables
 
 KIND = "partition int, offset bigint, ts timestamp, user_id string, event_name string, item_url string, channel string"
 
@@ -78,3 +79,21 @@ def test_pairs_of_a_large_session(spark):
     frame = spark.createDataFrame(held, "session long, item_url string")
     for part_items in (7, 1000):
         assert bag(added_together(frame, ["session"], 4, part_items).collect()) == bag(want)
+
+
+def test_pairs_keep_sessions_together_and_leave_out_automated_users(spark, scratch):
+    minutes = 60
+    sent = [("a", 0, "add_to_cart", "/x"), ("a", 25 * minutes, "visit", "/w"), ("a", 50 * minutes, "add_to_cart", "/y"),
+            ("a", 50 * minutes, "add_to_cart", "/x"), ("a", 81 * minutes, "add_to_cart", "/z"),
+            ("b", 0, "add_to_cart", "/y"), ("b", 0, "add_to_cart", ""), ("b", 0, "add_to_cart", None), ("b", 9, "add_to_cart", "/x"),
+            (None, 0, "add_to_cart", "/x"), (None, 0, "add_to_cart", "/z"), ("", 0, "add_to_cart", "/x"), ("", 0, "add_to_cart", "/z"),
+            *[("script", i, "add_to_cart", item) for i, item in enumerate(["/x", "/y", "/z", "/v", "/w"])]]
+    rows = [message(0, i, at, {"user_id": user, "event_name": name, "item_url": item}) for i, (user, at, name, item) in enumerate(sent)]
+    write_tables(spark, scratch + "/shop", [*rows, *rows[:9], message(0, 99, 5, b"no object"), message(0, 100, 5, None)])
+    assert bag(items_added_together(spark, scratch + "/shop").collect()) == bag([("/x", 1, "/y", 2), ("/y", 1, "/x", 2)])
+
+
+def test_rows_without_a_time_or_key_have_no_session(spark):
+    rows = [(0, 1, BASE, "a"), (0, 1, BASE, "a"), (0, 2, None, "a"), (0, 3, BASE, None)]
+    placed = with_sessions(spark.createDataFrame(rows, "partition int, offset bigint, ts timestamp, user_id string"), ["user_id"], 60)
+    assert bag(placed.select("offset", "session_start", "session_end").collect()) == bag([(1, BASE, BASE)])
