@@ -70,16 +70,17 @@ class CurrentProfileSink:
         version = self.version(spark, batch_id)
         if batch_id:
             batch = batch.unionByName(spark.read.schema(batch.schema).parquet(f"{self.path}_waiting/batch={batch_id - 1}"))
-        records = not_stored(batch, batch_id, self.path).persist()
+        batch = batch.persist()
         try:
             known = F.coalesce(F.col("ts") < F.lit(version.complete_until).cast("timestamp"), F.lit(False))
-            BatchFolderSink(self.path + "_waiting")(records.where(~known), batch_id)
+            BatchFolderSink(self.path + "_waiting", ["partition", "offset"])(batch.where(~known), batch_id)
+            records = not_stored(batch.where(known), batch_id, self.path)
             changes = (spark.read.schema(CHANGE_SCHEMA + ", batch bigint").parquet(self.log)
                        .where((F.col("batch") <= version.version) & F.col("id").isNotNull()).drop("batch"))
-            joined = join_profile_as_of(redact(records.where(known)), as_of_versions(self.users, changes))
+            joined = join_profile_as_of(redact(records), as_of_versions(self.users, changes))
             self.write(enriched_view(joined), batch_id)
         finally:
-            records.unpersist()
+            batch.unpersist()
 
 
 def arrived_records(topic_stream: DataFrame) -> DataFrame:
