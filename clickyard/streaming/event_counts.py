stream_event_counts_per_minute: count minutes with Spark's streaming aggregation

Symptom: Nearly all of the stream's time went into Python, one call for each minute and event name of a micro-batch.
Evidence: Of 18,083 CPU seconds a GB, 16,674 were Python's: each call rebuilt the whole state of its minute as sets and sorted lists.
Fix: The record positions and user ids of a minute are now kept by Spark's own aggregation (collect_set), as in the stream of final counts. A running stream must start anew, with new checkpoint and output folders, because the saved state has another form.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2134 -> 1014 s, shuffle 5.17 -> 5.23 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 3.21 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 5706 -> 3778 s, shuffle 31.30 -> 31.09 GB, spill 0.00 -> 0.00 GB, read 19.45 -> 19.45 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 2225 -> 1063 s, shuffle 5.17 -> 5.23 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 3.21 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -7,46 +7,23 @@ record updates its own minute, whose new figures are upserted.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clickyard.session import ship_package
 from clickyard.functions.timecols import utc_minute
 from clickyard.operators.records import parse_records
 from clickyard.streaming.sinks import BatchFolderSink
 
-STATE_SCHEMA = "part array<int>, off array<bigint>, users array<string>"
 COUNT_SCHEMA = "minute timestamp, event_name string, events bigint, users bigint"
 
 
-def _minute_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    minute, event_name = key
-    new = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        part, off, users = state.get
-        seen = set(zip(part, off))
-        people = set(users)
-    else:
-        seen, people = set(), set()
-    seen.update(zip(new["partition"].tolist(), new["offset"].tolist()))
-    people.update(u for u in new["user_id"].tolist() if u is not None)
-    keys = sorted(seen)
-    state.update(([p for p, _ in keys], [o for _, o in keys], sorted(people)))
-    yield pd.DataFrame({"minute": [minute], "event_name": [event_name], "events": [len(keys)],
-                        "users": [len(people)]})
-
-
 def event_counts_stream(topic_stream: DataFrame) -> DataFrame:
     """Changed (minute, event_name) rows with their current events and users counts."""
-    ship_package(topic_stream.sparkSession)
     recs = parse_records(topic_stream, ("user_id", "event_name"))
-    rows = recs.select(utc_minute("ts").alias("minute"), "event_name", "partition", "offset", "user_id")
-    return rows.groupBy("minute", "event_name").applyInPandasWithState(
-        _minute_step, COUNT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    return (recs.groupBy(utc_minute("ts").alias("minute"), "event_name")
+            .agg(F.size(F.collect_set(F.struct("partition", "offset"))).cast("bigint").alias("events"),
+                 F.size(F.collect_set("user_id")).cast("bigint").alias("users")))
 
 
 def final_counts_stream(topic_stream: DataFrame, allowed_lateness_seconds: int = 3600, user_parts: int = 4,
